@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import analysis, dashboard, extracts, report, views, workbook
+from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
+                             workbook)
 from orderlens.sources.tables import Tables, read_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -109,3 +110,13 @@ sheet_regional_revenue = on_tables(workbook.sheet_regional_revenue)
 sheet_carrier_cost_reliability = on_tables(workbook.sheet_carrier_cost_reliability)
 sheet_revenue_vs_margin = on_tables(workbook.sheet_revenue_vs_margin)
 sheet_margin_by_category = on_tables(workbook.sheet_margin_by_category)
+
+order_derived_columns = on_tables(prepare.order_derived_columns)
+denormalize_orders = on_tables(prepare.denormalize_orders)
+attribute_drift_audit = on_tables(prepare.attribute_drift_audit)
+price_orders = on_tables(prepare.price_orders)
+derive_shipment_outcomes = on_tables(prepare.derive_shipment_outcomes)
+
+constraint_audit = on_tables(audits.constraint_audit)
+order_shipment_match_audit = on_tables(audits.order_shipment_match_audit)
+late_arrival_summary = on_tables(audits.late_arrival_summary)
