@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
                              workbook)
+from orderlens.session import scratch_path
+from orderlens.sources import carrier_csv, extract_sink, orders_current, warehouse
 from orderlens.sources.tables import Tables, read_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -120,3 +122,35 @@ derive_shipment_outcomes = on_tables(prepare.derive_shipment_outcomes)
 constraint_audit = on_tables(audits.constraint_audit)
 order_shipment_match_audit = on_tables(audits.order_shipment_match_audit)
 late_arrival_summary = on_tables(audits.late_arrival_summary)
+
+
+# -- jobs that write: their output goes to a fresh folder under the shared
+# checkpoint folder, and the job returns what it wrote, read back.
+
+csv_rejected_lines = on_tables(carrier_csv.csv_rejected_lines, with_csv=True)
+
+
+def csv_shipment_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the carrier CSV lines, write accepted rows and the quarantine, return the rows."""
+    base = scratch_path(spark, "carrier-drops")
+    t = read_tables(spark, folder, with_csv=True)
+    carrier_csv.ingest_carrier_drops(t, f"{base}/shipments", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/shipments")
+
+
+def order_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all landed order rows into a fresh current-orders table and read it back."""
+    return orders_current.order_upsert_merge(read_tables(spark, folder))
+
+
+def dataset_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-refresh load of the five tables into a fresh namespace; the load manifest."""
+    location = scratch_path(spark, "warehouse")
+    database = "orderlens_" + location.rsplit("-", 1)[-1][:12]
+    return warehouse.dataset_full_load(spark, folder, database, location)
+
+
+def bi_extract_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five BI extracts as headed CSV folders; rows written per extract."""
+    return extract_sink.bi_extract_refresh(read_tables(spark, folder),
+                                           scratch_path(spark, "bi-extracts"))
