@@ -11,10 +11,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
-                             workbook)
+from orderlens.plans import (analysis, audits, dashboard, extracts, models, prepare, report,
+                             sketches, views, workbook)
 from orderlens.session import scratch_path
-from orderlens.sources import carrier_csv, extract_sink, orders_current, warehouse
+from orderlens.sources import (carrier_csv, dashboard_store, extract_sink, orders_current,
+                               warehouse)
 from orderlens.sources.tables import Tables, read_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -119,6 +120,12 @@ attribute_drift_audit = on_tables(prepare.attribute_drift_audit)
 price_orders = on_tables(prepare.price_orders)
 derive_shipment_outcomes = on_tables(prepare.derive_shipment_outcomes)
 
+approx_monthly_distinct_customers = on_tables(sketches.approx_monthly_distinct_customers)
+approx_delivery_days_quantiles = on_tables(sketches.approx_delivery_days_quantiles)
+approx_heavy_products = on_tables(sketches.approx_heavy_products)
+delivery_delay_risk_model = on_tables(models.delivery_delay_risk_model)
+demand_forecast = on_tables(models.demand_forecast)
+
 constraint_audit = on_tables(audits.constraint_audit)
 order_shipment_match_audit = on_tables(audits.order_shipment_match_audit)
 late_arrival_summary = on_tables(audits.late_arrival_summary)
@@ -154,3 +161,9 @@ def bi_extract_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five BI extracts as headed CSV folders; rows written per extract."""
     return extract_sink.bi_extract_refresh(read_tables(spark, folder),
                                            scratch_path(spark, "bi-extracts"))
+
+
+def dashboard_dataset_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every dashboard dataset; rows written per dataset."""
+    return dashboard_store.dashboard_dataset_refresh(read_tables(spark, folder),
+                                                     scratch_path(spark, "dashboard"))
