@@ -40,7 +40,7 @@ REVENUE_SUMMARY_SQL = """
 SELECT count(DISTINCT order_id) AS total_orders, sum(revenue)::DOUBLE AS gross_revenue,
        sum(cogs)::DOUBLE AS total_cogs, sum(revenue - cogs)::DOUBLE AS gross_profit,
        round(100 * sum(revenue - cogs) / nullif(sum(revenue), 0), 2) AS gross_margin_pct,
-       round(avg(revenue), 2)::DOUBLE AS avg_order_value
+       CAST(sign(CAST(sum((revenue) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((revenue) * 100) AS HUGEINT)) + count(revenue)) // nullif(2 * count(revenue), 0)) AS DOUBLE) / 100::DOUBLE AS avg_order_value
 FROM order_records WHERE status = 'Delivered'
 """
 
@@ -117,7 +117,7 @@ def top_customers(t: Tables, n: int = 10) -> DataFrame:
 
 TOP_CUSTOMERS_SQL = """
 SELECT customer_id, customer_name, segment, region, count(DISTINCT order_id) AS orders,
-       round(sum(revenue), 2)::DOUBLE AS lifetime_revenue, round(avg(revenue), 2)::DOUBLE AS avg_order_value,
+       round(sum(revenue), 2)::DOUBLE AS lifetime_revenue, CAST(sign(CAST(sum((revenue) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((revenue) * 100) AS HUGEINT)) + count(revenue)) // nullif(2 * count(revenue), 0)) AS DOUBLE) / 100::DOUBLE AS avg_order_value,
        round(sum(revenue - cogs), 2)::DOUBLE AS lifetime_profit
 FROM order_records WHERE status = 'Delivered'
 GROUP BY ALL
@@ -140,7 +140,7 @@ def segment_revenue(t: Tables) -> DataFrame:
 
 SEGMENT_REVENUE_SQL = """
 SELECT segment, count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
-       round(sum(revenue), 2)::DOUBLE AS total_revenue, round(avg(revenue), 2)::DOUBLE AS avg_order_value,
+       round(sum(revenue), 2)::DOUBLE AS total_revenue, CAST(sign(CAST(sum((revenue) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((revenue) * 100) AS HUGEINT)) + count(revenue)) // nullif(2 * count(revenue), 0)) AS DOUBLE) / 100::DOUBLE AS avg_order_value,
        round(100 * sum(revenue - cogs) / nullif(sum(revenue), 0), 2) AS margin_pct
 FROM order_records WHERE status = 'Delivered' GROUP BY segment
 """
@@ -169,9 +169,9 @@ SELECT r.supplier_id, r.supplier_name, r.country AS supplier_country, r.reliabil
        count(*) FILTER (WHERE s.on_time) AS on_time_deliveries,
        round(100.0 * count(*) FILTER (WHERE s.on_time) / nullif(count(DISTINCT s.shipment_id), 0), 2)
            AS on_time_rate_pct,
-       round(avg(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 2) AS avg_delay_days,
+       CAST(sign(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END)) // nullif(2 * count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 0)) AS DOUBLE) / 100 AS avg_delay_days,
        round(sum(s.shipment_cost), 2)::DOUBLE AS total_shipping_cost,
-       round(avg(s.shipment_cost), 2)::DOUBLE AS avg_shipment_cost,
+       CAST(sign(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) + count(s.shipment_cost)) // nullif(2 * count(s.shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_shipment_cost,
        round(sum(o.revenue), 2)::DOUBLE AS revenue_handled
 FROM order_records o JOIN shipment_records s ON o.order_id = s.order_id
 JOIN supplier_roster r ON o.supplier_id = r.supplier_id
@@ -211,8 +211,8 @@ def carrier_performance(t: Tables) -> DataFrame:
 CARRIER_PERFORMANCE_SQL = """
 SELECT s.carrier, count(*) AS shipments, count(*) FILTER (WHERE s.on_time) AS on_time,
        round(100.0 * count(*) FILTER (WHERE s.on_time) / count(*), 2) AS on_time_pct,
-       round(avg(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 2) AS avg_delay_days,
-       round(avg(s.shipment_cost), 2)::DOUBLE AS avg_cost, round(sum(s.shipment_cost), 2)::DOUBLE AS total_cost
+       CAST(sign(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END)) // nullif(2 * count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 0)) AS DOUBLE) / 100 AS avg_delay_days,
+       CAST(sign(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) + count(s.shipment_cost)) // nullif(2 * count(s.shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_cost, round(sum(s.shipment_cost), 2)::DOUBLE AS total_cost
 FROM shipment_records s JOIN order_records o ON o.order_id = s.order_id
 WHERE o.status = 'Delivered' GROUP BY s.carrier
 """
@@ -238,9 +238,9 @@ def region_fulfillment_days(t: Tables) -> DataFrame:
 
 REGION_FULFILLMENT_DAYS_SQL = """
 SELECT o.region, count(DISTINCT o.order_id) AS orders,
-       round(avg(s.actual_delivery - o.order_date), 1) AS avg_fulfillment_days,
-       round(avg(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 2) AS avg_delay_days,
-       round(avg(s.shipment_cost), 2)::DOUBLE AS avg_shipment_cost
+       CAST(sign(CAST(sum((s.actual_delivery - o.order_date) * 10) AS HUGEINT)) * ((2 * abs(CAST(sum((s.actual_delivery - o.order_date) * 10) AS HUGEINT)) + count(s.actual_delivery - o.order_date)) // nullif(2 * count(s.actual_delivery - o.order_date), 0)) AS DOUBLE) / 10 AS avg_fulfillment_days,
+       CAST(sign(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END)) // nullif(2 * count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 0)) AS DOUBLE) / 100 AS avg_delay_days,
+       CAST(sign(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) + count(s.shipment_cost)) // nullif(2 * count(s.shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_shipment_cost
 FROM order_records o JOIN shipment_records s ON o.order_id = s.order_id
 WHERE o.status = 'Delivered' GROUP BY o.region
 """
@@ -362,9 +362,10 @@ def rolling_30d_revenue(t: Tables, rows: int = 30) -> DataFrame:
 ROLLING_30D_REVENUE_SQL = """
 WITH d AS (SELECT order_date, sum(revenue) AS s FROM order_records WHERE status = 'Delivered' GROUP BY 1)
 SELECT order_date, round(s, 2)::DOUBLE AS daily_revenue,
-       round(avg(s) OVER (ORDER BY order_date NULLS LAST ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 2)
-           ::DOUBLE AS rolling_30d_avg
+       ((2 * CAST(sum(s * 100) OVER w AS HUGEINT) + count(s) OVER w) // (2 * count(s) OVER w)) / 100.0
+           AS rolling_30d_avg
 FROM d
+WINDOW w AS (ORDER BY order_date NULLS LAST ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
 
 

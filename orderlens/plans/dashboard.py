@@ -75,7 +75,8 @@ SELECT round(sum(revenue) FILTER (WHERE status = 'Delivered'), 2)::DOUBLE AS rev
        round(100 * sum(revenue - cogs) FILTER (WHERE status = 'Delivered')
              / nullif(sum(revenue) FILTER (WHERE status = 'Delivered'), 0), 2) AS margin_pct,
        count(DISTINCT order_id) FILTER (WHERE status = 'Delivered') AS delivered_orders,
-       round(avg(revenue) FILTER (WHERE status = 'Delivered'), 2)::DOUBLE AS avg_order_value,
+       CAST(sign(CAST(sum(revenue * 100) FILTER (WHERE status = 'Delivered') AS HUGEINT)) * ((2 * abs(CAST(sum(revenue * 100) FILTER (WHERE status = 'Delivered') AS HUGEINT)) + count(revenue) FILTER (WHERE status = 'Delivered'))
+            // nullif(2 * count(revenue) FILTER (WHERE status = 'Delivered'), 0)) AS DOUBLE) / 100 AS avg_order_value,
        count(*) FILTER (WHERE status = 'Cancelled') AS cancelled_orders,
        round(100.0 * count(DISTINCT order_id) FILTER (WHERE status = 'Delivered')
              / nullif(count(DISTINCT order_id), 0), 2) AS delivered_pct,
@@ -298,10 +299,10 @@ def region_delivery_profile(t: Tables) -> DataFrame:
 
 
 REGION_DELIVERY_PROFILE_SQL = """
-SELECT o.region, round(avg(s.actual_delivery - o.order_date), 1) AS avg_days,
-       round(avg(CAST(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END AS INTEGER)), 2)
+SELECT o.region, CAST(sign(CAST(sum((s.actual_delivery - o.order_date) * 10) AS HUGEINT)) * ((2 * abs(CAST(sum((s.actual_delivery - o.order_date) * 10) AS HUGEINT)) + count(s.actual_delivery - o.order_date)) // nullif(2 * count(s.actual_delivery - o.order_date), 0)) AS DOUBLE) / 10 AS avg_days,
+       CAST(sign(CAST(sum((CAST(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END AS INTEGER)) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CAST(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END AS INTEGER)) * 100) AS HUGEINT)) + count(CAST(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END AS INTEGER))) // nullif(2 * count(CAST(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END AS INTEGER)), 0)) AS DOUBLE) / 100
            AS avg_delay,
-       round(avg(s.shipment_cost), 2)::DOUBLE AS avg_cost, count(*) AS shipments
+       CAST(sign(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) + count(s.shipment_cost)) // nullif(2 * count(s.shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_cost, count(*) AS shipments
 FROM order_records o LEFT JOIN shipment_records s ON o.order_id = s.order_id
 WHERE o.status = 'Delivered' GROUP BY o.region
 """

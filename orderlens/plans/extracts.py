@@ -155,7 +155,7 @@ j AS (SELECT f.supplier_id, f.supplier_name, f.supplier_country, r.lead_time_day
       FROM c LEFT JOIN f ON c.order_id = f.order_id LEFT JOIN supplier_roster r ON f.supplier_id = r.supplier_id)
 SELECT supplier_id, supplier_name, supplier_country, contracted_lead_days, reliability_score, supplier_category,
        count(*) AS total_shipments, coalesce(sum(flag), 0)::BIGINT AS on_time_count,
-       round(avg(d), 2) AS avg_delay_days, coalesce(sum(cost), 0)::DOUBLE AS total_shipping_cost,
+       CAST(sign(CAST(sum((d) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((d) * 100) AS HUGEINT)) + count(d)) // nullif(2 * count(d), 0)) AS DOUBLE) / 100 AS avg_delay_days, coalesce(sum(cost), 0)::DOUBLE AS total_shipping_cost,
        coalesce(sum(revenue), 0)::DOUBLE AS revenue_handled,
        round(100.0 * coalesce(sum(flag), 0) / count(*), 2) AS on_time_rate_pct
 FROM j
@@ -183,7 +183,8 @@ def extract_regional_summary(t: Tables) -> DataFrame:
 EXTRACT_REGIONAL_SUMMARY_SQL = """
 SELECT region, segment, count(DISTINCT customer_id) AS customers, count(order_id) AS orders,
        coalesce(sum(revenue), 0)::DOUBLE AS revenue, coalesce(sum(revenue - cogs), 0)::DOUBLE AS gross_profit,
-       round(avg(revenue), 2)::DOUBLE AS avg_order_value,
+       ((2 * CAST(sum(revenue * 100) AS HUGEINT) + count(revenue)) // nullif(2 * count(revenue), 0)) / 100.0
+           AS avg_order_value,
        round(100 * coalesce(sum(revenue - cogs), 0) / nullif(coalesce(sum(revenue), 0), 0), 2) AS margin_pct
 FROM order_records WHERE status = 'Delivered' AND region IS NOT NULL AND segment IS NOT NULL
 GROUP BY region, segment
@@ -207,9 +208,9 @@ def extract_carrier_performance(t: Tables) -> DataFrame:
 
 EXTRACT_CARRIER_PERFORMANCE_SQL = """
 SELECT carrier, count(*) AS total_shipments, coalesce(sum(CAST(on_time AS INTEGER)), 0)::BIGINT AS on_time_count,
-       round(avg(CASE WHEN delay_days IS NULL OR isnan(delay_days) THEN 0 ELSE delay_days END), 2)
+       CAST(sign(CAST(sum((CASE WHEN delay_days IS NULL OR isnan(delay_days) THEN 0 ELSE delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN delay_days IS NULL OR isnan(delay_days) THEN 0 ELSE delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN delay_days IS NULL OR isnan(delay_days) THEN 0 ELSE delay_days END)) // nullif(2 * count(CASE WHEN delay_days IS NULL OR isnan(delay_days) THEN 0 ELSE delay_days END), 0)) AS DOUBLE) / 100
            AS avg_delay_days,
-       round(avg(shipment_cost), 2)::DOUBLE AS avg_shipment_cost,
+       CAST(sign(CAST(sum((shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((shipment_cost) * 100) AS HUGEINT)) + count(shipment_cost)) // nullif(2 * count(shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_shipment_cost,
        coalesce(sum(shipment_cost), 0)::DOUBLE AS total_shipment_cost,
        round(100.0 * coalesce(sum(CAST(on_time AS INTEGER)), 0) / count(*), 2) AS on_time_pct
 FROM shipment_records WHERE on_time IS NOT NULL AND carrier IS NOT NULL GROUP BY carrier

@@ -37,7 +37,7 @@ REPORT_KPIS_SQL = """
 SELECT round(sum(revenue), 2)::DOUBLE AS gross_revenue, round(sum(cogs), 2)::DOUBLE AS total_cogs,
        round(sum(revenue - cogs), 2)::DOUBLE AS gross_profit,
        round(100 * sum(revenue - cogs) / nullif(sum(revenue), 0), 2) AS margin_pct,
-       count(DISTINCT order_id) AS total_orders, round(avg(revenue), 2)::DOUBLE AS avg_order_value
+       count(DISTINCT order_id) AS total_orders, CAST(sign(CAST(sum((revenue) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((revenue) * 100) AS HUGEINT)) + count(revenue)) // nullif(2 * count(revenue), 0)) AS DOUBLE) / 100::DOUBLE AS avg_order_value
 FROM order_records WHERE status = 'Delivered'
 """
 
@@ -86,7 +86,7 @@ def report_worst_suppliers(t: Tables, n: int | None = 5) -> DataFrame:
 
 REPORT_WORST_SUPPLIERS_SQL = """
 SELECT o.supplier_name,
-       round(avg(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 2) AS avg_delay,
+       CAST(sign(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END)) // nullif(2 * count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 0)) AS DOUBLE) / 100 AS avg_delay,
        round(100.0 * count(*) FILTER (WHERE s.on_time) / count(*), 1) AS on_time_pct
 FROM order_records o JOIN shipment_records s ON o.order_id = s.order_id
 WHERE o.status = 'Delivered' GROUP BY o.supplier_name
@@ -105,7 +105,7 @@ def report_carriers(t: Tables) -> DataFrame:
 
 REPORT_CARRIERS_SQL = """
 SELECT carrier, round(100.0 * count(*) FILTER (WHERE on_time) / count(*), 1) AS on_time_pct,
-       round(avg(shipment_cost), 2)::DOUBLE AS avg_cost
+       CAST(sign(CAST(sum((shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((shipment_cost) * 100) AS HUGEINT)) + count(shipment_cost)) // nullif(2 * count(shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_cost
 FROM shipment_records WHERE on_time IS NOT NULL GROUP BY carrier
 """
 

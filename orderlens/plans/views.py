@@ -155,7 +155,7 @@ SELECT r.supplier_id, r.supplier_name, r.country AS supplier_country, r.reliabil
        count(*) FILTER (WHERE s.on_time) AS on_time_count,
        round(100.0 * count(*) FILTER (WHERE s.on_time) / nullif(count(DISTINCT s.shipment_id), 0), 2)
            AS on_time_rate_pct,
-       round(avg(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 2) AS avg_delay_days,
+       CAST(sign(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END)) // nullif(2 * count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 0)) AS DOUBLE) / 100 AS avg_delay_days,
        round(sum(s.shipment_cost), 2)::DOUBLE AS total_shipping_cost,
        round(sum(o.revenue), 2)::DOUBLE AS revenue_handled
 FROM order_records o
@@ -185,7 +185,7 @@ SELECT region, segment, count(DISTINCT customer_id) AS customers, count(DISTINCT
        round(sum(revenue), 2)::DOUBLE AS revenue, round(sum(cogs), 2)::DOUBLE AS cogs,
        round(sum(revenue - cogs), 2)::DOUBLE AS gross_profit,
        round(100 * sum(revenue - cogs) / nullif(sum(revenue), 0), 2) AS margin_pct,
-       round(avg(revenue), 2)::DOUBLE AS avg_order_value
+       CAST(sign(CAST(sum((revenue) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((revenue) * 100) AS HUGEINT)) + count(revenue)) // nullif(2 * count(revenue), 0)) AS DOUBLE) / 100::DOUBLE AS avg_order_value
 FROM order_records WHERE status = 'Delivered'
 GROUP BY region, segment
 """
@@ -219,8 +219,8 @@ CARRIER_PERFORMANCE_VIEW_SQL = """
 SELECT s.carrier, count(*) AS total_shipments,
        count(*) FILTER (WHERE s.on_time) AS on_time_shipments,
        round(100.0 * count(*) FILTER (WHERE s.on_time) / count(*), 2) AS on_time_pct,
-       round(avg(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 2) AS avg_delay_days,
-       round(avg(s.shipment_cost), 2)::DOUBLE AS avg_shipment_cost,
+       CAST(sign(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END) * 100) AS HUGEINT)) + count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END)) // nullif(2 * count(CASE WHEN isnan(s.delay_days) THEN NULL ELSE s.delay_days END), 0)) AS DOUBLE) / 100 AS avg_delay_days,
+       CAST(sign(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) * ((2 * abs(CAST(sum((s.shipment_cost) * 100) AS HUGEINT)) + count(s.shipment_cost)) // nullif(2 * count(s.shipment_cost), 0)) AS DOUBLE) / 100::DOUBLE AS avg_shipment_cost,
        round(sum(s.shipment_cost), 2)::DOUBLE AS total_shipment_cost
 FROM shipment_records s JOIN order_records o ON o.order_id = s.order_id
 WHERE o.status = 'Delivered'
