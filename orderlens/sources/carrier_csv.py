@@ -53,8 +53,10 @@ def parse_shipment_lines(lines: DataFrame) -> DataFrame:
     # One header per file: the header table grows with the number of files,
     # not lines, and is broadcast only below a checked row bound.
     data = lines.filter(F.col("line_number") > 1).join(bounded_broadcast(headers), "file_name", "left")
-    fields = csv_fields(F.col("line"))
-    data = data.withColumn("_fields", fields)
+    # The split runs once per line: as the single element of a generator, the
+    # fields become a column of their own, so a later filter on the reason is
+    # not rewritten into many copies of the split expression.
+    data = data.withColumn("_fields", F.explode(F.array(csv_fields(F.col("line")))))
 
     def field(name: str) -> F.Column:
         pos = F.array_position(F.col("header"), F.lit(name))

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from orderlens.plans.extracts import EXTRACTS
 from orderlens.sources.tables import Tables
 
+# Spark trims leading and trailing spaces on write unless told not to; text is
+# kept exactly as it is in the extract.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
-               "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
+               "nullValue": "", "emptyValue": '""', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> int:
