@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.measures import nan_to_null
 from orderlens.plans.views import publish_views
+from orderlens.sources.csv_files import csv_scan
 from orderlens.sources.tables import SCHEMAS, Tables, table_path
 
 # Source table -> warehouse table, in load order: dimensions before facts.
@@ -57,8 +58,15 @@ def table_full_refresh(spark: SparkSession, df: DataFrame, database: str, target
     return int(seen.get["rows"])
 
 
+def read_source(spark: SparkSession, folder: str, source: str, source_format: str) -> DataFrame:
+    """A landed table as Parquet (``<name>.parquet``) or headed CSV (``<name>.csv``)."""
+    if source_format == "csv":
+        return csv_scan(spark, f"{folder.rstrip('/')}/{source}.csv", SCHEMAS[source])
+    return spark.read.schema(SCHEMAS[source]).parquet(table_path(folder, source))
+
+
 def dataset_full_load(spark: SparkSession, source_folder: str, database: str,
-                      location: str) -> DataFrame:
+                      location: str, source_format: str = "parquet") -> DataFrame:
     """Load the five landed tables into ``database`` and publish the views.
 
     Returns one row per target table: its name, the rows loaded and whether
@@ -69,7 +77,7 @@ def dataset_full_load(spark: SparkSession, source_folder: str, database: str,
     manifest = []
     for source, target in LOAD_ORDER:
         try:
-            df = spark.read.schema(SCHEMAS[source]).parquet(table_path(source_folder, source))
+            df = read_source(spark, source_folder, source, source_format)
         except AnalysisException:
             manifest.append((target, 0, "missing"))
             continue
