@@ -152,20 +152,21 @@ FROM order_records GROUP BY order_date
 def calendar_heatmap(t: Tables, year: int = 2024) -> DataFrame:
     """Weekday x ISO-week order counts for one calendar year, zero-filled.
 
-    The week columns are aggregated in one pass (no pivot value discovery),
-    and a fixed seven-row weekday frame guarantees every weekday appears.
+    Rows are first counted per (weekday, week) cell, at most 7 x 53 groups,
+    then pivoted over the fixed list of week numbers (no extra job to discover
+    pivot values).  A fixed seven-row weekday frame guarantees every weekday.
     """
     rows = t.orders.select("order_date").filter(year_range("order_date", year))
-    cells = rows.select(weekday_monday0("order_date").alias("dow"),
-                        iso_week("order_date").alias("week"))
-    grid = cells.groupBy("dow").agg(
-        *[F.count_if(F.col("week") == F.lit(k)).alias(f"w{k}") for k in range(1, 54)])
+    cells = rows.groupBy(weekday_monday0("order_date").alias("dow"),
+                         iso_week("order_date").alias("week")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    grid = cells.groupBy("dow").pivot("week", list(range(1, 54))).agg(F.first("n"))
     spark = t.orders.sparkSession
     days = spark.createDataFrame([(i, n) for i, n in enumerate(DAY_NAMES)], "dow int, day_name string")
     # Seven rows on each side: a broadcast of the aggregated grid is bounded.
     out = days.join(F.broadcast(grid), "dow", "left")
     return out.select("dow", "day_name",
-                      *[F.coalesce(F.col(f"w{k}"), F.lit(0)).cast("bigint").alias(f"w{k}")
+                      *[F.coalesce(F.col(str(k)), F.lit(0)).cast("bigint").alias(f"w{k}")
                         for k in range(1, 54)]).orderBy("dow")
 
 
