@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_start
-from orderlens.functions.measures import (delivered, margin, money, nan_to_null, pct, profit_of,
-                                          ratio)
+from orderlens.functions.measures import delivered, margin, money, nan_to_null, pct, ratio
 from orderlens.operators.joins import delivered_shipment_pairs
 from orderlens.operators.running import running_sum
 from orderlens.plans import views

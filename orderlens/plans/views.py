@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_label, month_start
-from orderlens.functions.measures import (delivered, margin, mean, money, nan_to_null, pct,
-                                          profit_of, ratio)
+from orderlens.functions.measures import (delivered, margin, money, nan_to_null, pct, profit_of,
+                                          ratio)
 from orderlens.operators.joins import bounded_broadcast, delivered_shipment_pairs
 from orderlens.sources.tables import Tables
 

@@ -5,13 +5,12 @@ Many dashboard datasets are built on the same three small aggregates
 are computed once and cached; Spark recognises the identical sub-plans inside
 each dataset and reads the cached rows instead of rescanning the facts.  Each
 dataset is written as Parquet to its own folder (replacing earlier output)
-and counted by an ``Observation`` on the write.
+and counted from the written files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderlens.plans import dashboard, views
 from orderlens.sources.tables import Tables
@@ -39,9 +38,9 @@ DATASETS = {
 
 
 def _write(df: DataFrame, path: str) -> int:
-    seen = Observation("dataset_rows")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    # Parquet answers the count from file footers.
+    return df.sparkSession.read.parquet(path).count()
 
 
 def dashboard_dataset_refresh(t: Tables, out_root: str) -> DataFrame:

@@ -8,8 +8,7 @@ reading a folder back by header and schema gives the extract's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.extracts import EXTRACTS
 from orderlens.sources.tables import Tables
@@ -23,13 +22,13 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyy
 
 def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as headed CSV at ``path`` (replacing it); returns the rows written."""
-    seen = Observation("extract_rows")
-    out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    out = df
     if single_file:
         # Extracts are aggregates, so one output file is a small write.
         out = out.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(seen.get["rows"])
+    # Extracts are aggregates: counting the written rows reads a small file.
+    return read_csv_extract(df.sparkSession, path, df).count()
 
 
 def read_csv_extract(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -4,15 +4,14 @@ Loads dimensions first, then facts, into tables of a catalog namespace.  Each
 target is replaced as a whole with one overwrite, so a rerun leaves exactly
 the state of one run and a run stopped midway is repaired by rerunning.
 Values are kept as landed, except that NaN in a floating column becomes null.
-Row counts come from an ``Observation`` on the write itself, so no second pass
-over the data is needed.  Afterwards the seven reporting views are published
+Row counts are read from the written Parquet footers, so they cost no second
+pass over the data.  Afterwards the seven reporting views are published
 over the new tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -49,13 +48,15 @@ def create_namespace(spark: SparkSession, database: str, location: str) -> None:
 
 def table_full_refresh(spark: SparkSession, df: DataFrame, database: str, target: str,
                        location: str) -> int:
-    """Replace a table's rows with ``df`` in one overwrite; returns the rows written."""
-    seen = Observation(f"load_{target}")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    (observed.write.mode("overwrite").format("parquet")
+    """Replace a table's rows with ``df`` in one overwrite; returns the rows written.
+
+    The count reads the new table, which Parquet answers from file footers.
+    """
+    (df.write.mode("overwrite").format("parquet")
      .option("path", f"{location}/{target}")
      .saveAsTable(f"{database}.{target}"))
-    return int(seen.get["rows"])
+    spark.catalog.refreshTable(f"{database}.{target}")
+    return spark.table(f"{database}.{target}").count()
 
 
 def read_source(spark: SparkSession, folder: str, source: str, source_format: str) -> DataFrame:
