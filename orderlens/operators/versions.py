@@ -1,31 +1,33 @@
 """Keeping one version of each keyed row.
 
 Order rows can land more than once: exact re-sent copies and later corrected
-versions.  Picking the latest (or first) version per key is an aggregation
-with ``max_by``/``min_by`` over a struct of the whole row, which Spark can
-combine map-side before the shuffle on the key, instead of sorting every key
-group as a ``row_number`` window would.
+versions.  One version per key is picked with ``row_number`` over the key
+ordered by landing time, filtered to the first row.  Spark plans this as one
+shuffle on the key and one sort, and adds a group limit before the shuffle
+that already drops superseded versions map-side.  (An aggregate such as
+``max_by`` over a struct of the whole row would fall back to sort-based
+aggregation on both sides of the shuffle.)  Keys have no hot values: a key
+holds its copies and corrections only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, key: str, by: str, latest: bool) -> DataFrame:
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    chooser = F.max_by if latest else F.min_by
-    picked = df.groupBy(key).agg(chooser(row, F.col(by)).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
+    order = F.col(by).desc_nulls_last() if latest else F.col(by).asc_nulls_last()
+    w = Window.partitionBy(key).orderBy(order)
+    return df.withColumn("_version", F.row_number().over(w)) \
+        .filter(F.col("_version") == 1).drop("_version")
 
 
 def latest_version(df: DataFrame, key: str = "order_id", by: str = "loaded_at") -> DataFrame:
     """One row per key: the version with the greatest ``by``.
 
-    Rows equal in key and ``by`` must be identical copies, so the choice is
-    unique and independent of partitioning.
+    Rows equal in key and ``by`` must be identical copies, so the chosen row's
+    content is unique and independent of partitioning.
     """
     return _pick(df, key, by, latest=True)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import nan_to_null
 from orderlens.operators.joins import bounded_broadcast
+from orderlens.operators.versions import first_version
 from orderlens.sources.tables import Tables
 
 DRIFT_ATTRIBUTES = ["customer_name", "segment", "region", "city", "product_name", "category",
@@ -187,8 +188,8 @@ def derive_shipment_outcomes(t: Tables) -> DataFrame:
     no delay.  Comparing the derived with the stored fields shows shipments
     whose outcome contradicts the order's status.
     """
-    first = t.orders.groupBy("order_id").agg(
-        F.min_by(F.struct("status", "supplier_id"), "loaded_at").alias("o"))
+    first = first_version(t.orders.select("order_id", "loaded_at", "status", "supplier_id")) \
+        .select("order_id", F.struct("status", "supplier_id").alias("o"))
     roster = bounded_broadcast(t.suppliers.select("supplier_id", "lead_time_days"))
     s = t.shipments.select("shipment_id", "order_id", "ship_date", "estimated_delivery",
                            "actual_delivery", "on_time", "delay_days")
