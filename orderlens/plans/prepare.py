@@ -1,9 +1,10 @@
 """Row-level preparation of landed order and shipment rows.
 
-These are map-side steps (no shuffle of the facts): derived calendar and
-profit columns, repricing from unit amounts, and rebuilding or auditing the
-dimension attributes copied onto each order row.  Dimension lookups are
-broadcast joins behind a row-count bound.
+Derived calendar and profit columns, repricing from unit amounts, and
+rebuilding or auditing the dimension attributes copied onto each order row
+are map-side steps: dimension lookups are broadcast joins behind a row-count
+bound, so the facts are never shuffled.  Deriving shipment outcomes joins each
+shipment with the first landed version of its order, a shuffle on order_id.
 """
 
 from __future__ import annotations
