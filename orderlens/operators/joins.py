@@ -1,9 +1,14 @@
 """Join helpers for facts and dimensions.
 
 Orders and shipments are both fact tables, so they are joined by a shuffle on
-``order_id`` (a high-cardinality key, so no hot partition).  Dimension tables
-are broadcast only after their row count has been checked against a bound;
-beyond it the join falls back to whatever Catalyst and AQE choose.
+``order_id``.  Before that shuffle each side is reduced to one row per
+distinct (order_id, needed columns) with a row count: re-sent copies collapse
+map-side, so even an order whose copies make up a large share of all rows
+arrives at the join as a single weighted row.  A measure over every
+(order row, shipment row) pair is then a sum weighted by the product of the
+two counts, which is exact.  Dimension tables are broadcast only after their
+row count has been checked against a bound; beyond it the join falls back to
+whatever Catalyst and AQE choose.
 """
 
 from __future__ import annotations
@@ -30,13 +35,41 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return dim
 
 
-def delivered_shipment_pairs(orders: DataFrame, shipments: DataFrame,
+PAIR_WEIGHT = "_pairs"
+
+
+def weighted_delivered_pairs(orders: DataFrame, shipments: DataFrame,
                              order_cols: list[str], shipment_cols: list[str]) -> DataFrame:
-    """Every Delivered order row paired with every shipment row of its order.
+    """Distinct (Delivered order row, shipment row) combinations with their pair count.
 
-    Only the requested columns are read from either side, and the status
-    filter reaches the order scan before the shuffle.
+    The ``_pairs`` column holds how many (order row, shipment row) pairs each
+    output row stands for; aggregate with :func:`pairs_count`,
+    :func:`pairs_sum` and :func:`pairs_count_if`.
     """
-    left = delivered(orders).select("order_id", *[c for c in order_cols if c != "order_id"])
-    right = shipments.select("order_id", *[c for c in shipment_cols if c != "order_id"])
-    return left.join(right, "order_id")
+    o_cols = [c for c in order_cols if c != "order_id"]
+    s_cols = [c for c in shipment_cols if c != "order_id"]
+    left = delivered(orders).groupBy("order_id", *o_cols).agg(F.count(F.lit(1)).alias("_w_o"))
+    right = shipments.filter(F.col("order_id").isNotNull()) \
+        .groupBy("order_id", *s_cols).agg(F.count(F.lit(1)).alias("_w_s"))
+    return left.join(right, "order_id") \
+        .withColumn(PAIR_WEIGHT, F.col("_w_o") * F.col("_w_s")).drop("_w_o", "_w_s")
+
+
+def pairs_count() -> F.Column:
+    """Number of pairs."""
+    return F.sum(PAIR_WEIGHT)
+
+
+def pairs_count_if(condition: F.Column) -> F.Column:
+    """Number of pairs where ``condition`` is true."""
+    return F.coalesce(F.sum(F.when(condition, F.col(PAIR_WEIGHT))), F.lit(0)).cast("bigint")
+
+
+def pairs_nonnull(c: F.Column) -> F.Column:
+    """Number of pairs where ``c`` is not null."""
+    return pairs_count_if(c.isNotNull())
+
+
+def pairs_sum(c: F.Column) -> F.Column:
+    """Sum of ``c`` over all pairs (null over no values)."""
+    return F.sum(c * F.col(PAIR_WEIGHT))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_start
 from orderlens.functions.measures import delivered, margin, money, nan_to_null, pct, ratio
-from orderlens.operators.joins import delivered_shipment_pairs
+from orderlens.operators.joins import (pairs_count, pairs_nonnull, pairs_sum,
+                                      weighted_delivered_pairs)
 from orderlens.operators.running import running_sum
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
@@ -179,11 +180,11 @@ WHERE o.status = 'Delivered' GROUP BY ALL
 
 
 def supplier_delay_distribution(t: Tables) -> DataFrame:
-    pairs = delivered_shipment_pairs(t.orders, t.shipments, ["supplier_name"], ["delay_days"])
+    pairs = weighted_delivered_pairs(t.orders, t.shipments, ["supplier_name"], ["delay_days"])
     delay = nan_to_null("delay_days")
     return (pairs.filter(delay.isNotNull())
             .groupBy("supplier_name", delay.cast("int").alias("delay_days"))
-            .agg(F.count(F.lit(1)).alias("shipment_count"))
+            .agg(pairs_count().alias("shipment_count"))
             .orderBy(*_asc("supplier_name", "delay_days")))
 
 
@@ -218,15 +219,17 @@ WHERE o.status = 'Delivered' GROUP BY s.carrier
 
 
 def region_fulfillment_days(t: Tables) -> DataFrame:
-    pairs = delivered_shipment_pairs(t.orders, t.shipments, ["region", "order_date"],
+    pairs = weighted_delivered_pairs(t.orders, t.shipments, ["region", "order_date"],
                                      ["actual_delivery", "delay_days", "shipment_cost"])
     days = F.datediff("actual_delivery", "order_date")
     delay = nan_to_null("delay_days")
     r = pairs.groupBy("region").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum(days).alias("days_sum"), F.count(days).alias("days_n"),
-        F.sum(delay.cast("decimal(20,4)")).alias("delay_sum"), F.count(delay).alias("delay_n"),
-        F.sum("shipment_cost").alias("cost_sum"), F.count("shipment_cost").alias("cost_n"))
+        pairs_sum(days).alias("days_sum"), pairs_nonnull(days).alias("days_n"),
+        pairs_sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
+        pairs_nonnull(delay).alias("delay_n"),
+        pairs_sum(F.col("shipment_cost")).alias("cost_sum"),
+        pairs_nonnull(F.col("shipment_cost")).alias("cost_n"))
     return r.select(
         "region", "orders",
         ratio("days_sum", "days_n", 1).alias("avg_fulfillment_days"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import delivered, exact, margin, money, nan_to_null, pct, ratio
-from orderlens.operators.joins import delivered_shipment_pairs
+from orderlens.operators.joins import (pairs_count, pairs_count_if, pairs_nonnull, pairs_sum,
+                                      weighted_delivered_pairs)
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
 
@@ -69,12 +70,13 @@ FROM order_records WHERE status = 'Delivered' GROUP BY region
 
 def supplier_name_rates(t: Tables) -> DataFrame:
     """Per supplier name over delivered pairs: mean delay and on-time rate (one place)."""
-    pairs = delivered_shipment_pairs(t.orders, t.shipments, ["supplier_name"],
+    pairs = weighted_delivered_pairs(t.orders, t.shipments, ["supplier_name"],
                                      ["on_time", "delay_days"])
     delay = nan_to_null("delay_days")
     g = pairs.groupBy("supplier_name").agg(
-        F.sum(delay.cast("decimal(20,4)")).alias("delay_sum"), F.count(delay).alias("delay_n"),
-        F.count_if(F.col("on_time")).alias("on_time_n"), F.count(F.lit(1)).alias("pairs"))
+        pairs_sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
+        pairs_nonnull(delay).alias("delay_n"),
+        pairs_count_if(F.col("on_time")).alias("on_time_n"), pairs_count().alias("pairs"))
     return g.select("supplier_name", ratio("delay_sum", "delay_n", 2).alias("avg_delay"),
                     pct("on_time_n", "pairs", 1).alias("on_time_pct"))
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import (delivered, margin, money, nan_to_null, pct, profit_of,
                                           ratio)
-from orderlens.operators.joins import bounded_broadcast, delivered_shipment_pairs
+from orderlens.operators.joins import (bounded_broadcast, pairs_count, pairs_count_if,
+                                      pairs_nonnull, pairs_sum, weighted_delivered_pairs)
 from orderlens.sources.tables import Tables
 
 
@@ -117,18 +118,18 @@ GROUP BY o.product_id, o.product_name, o.category, o.sub_category, p.unit_cost,
 
 def supplier_shipment_sums(t: Tables) -> DataFrame:
     """Per supplier_id of the order row: shipment, punctuality, cost and revenue sums."""
-    pairs = delivered_shipment_pairs(
+    pairs = weighted_delivered_pairs(
         t.orders, t.shipments, ["supplier_id", "revenue"],
         ["shipment_id", "on_time", "delay_days", "shipment_cost"])
     delay = nan_to_null("delay_days")
     return (pairs.groupBy("supplier_id").agg(
         F.count_distinct("shipment_id").alias("total_shipments"),
-        F.count_if(F.col("on_time")).alias("on_time_count"),
-        F.sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
-        F.count(delay).alias("delay_n"),
-        F.sum("shipment_cost").alias("cost_sum"),
-        F.count("shipment_cost").alias("cost_n"),
-        F.sum("revenue").alias("revenue_sum")))
+        pairs_count_if(F.col("on_time")).alias("on_time_count"),
+        pairs_sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
+        pairs_nonnull(delay).alias("delay_n"),
+        pairs_sum(F.col("shipment_cost")).alias("cost_sum"),
+        pairs_nonnull(F.col("shipment_cost")).alias("cost_n"),
+        pairs_sum(F.col("revenue")).alias("revenue_sum")))
 
 
 def supplier_scorecard_view(t: Tables) -> DataFrame:
@@ -193,16 +194,16 @@ GROUP BY region, segment
 
 def carrier_sums(t: Tables) -> DataFrame:
     """Per carrier over delivered pairs: counts and exact sums."""
-    pairs = delivered_shipment_pairs(t.orders, t.shipments, [],
+    pairs = weighted_delivered_pairs(t.orders, t.shipments, [],
                                      ["carrier", "on_time", "delay_days", "shipment_cost"])
     delay = nan_to_null("delay_days")
     return pairs.groupBy("carrier").agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        F.count_if(F.col("on_time")).alias("on_time_shipments"),
-        F.sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
-        F.count(delay).alias("delay_n"),
-        F.sum("shipment_cost").alias("cost_sum"),
-        F.count("shipment_cost").alias("cost_n"))
+        pairs_count().alias("total_shipments"),
+        pairs_count_if(F.col("on_time")).alias("on_time_shipments"),
+        pairs_sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
+        pairs_nonnull(delay).alias("delay_n"),
+        pairs_sum(F.col("shipment_cost")).alias("cost_sum"),
+        pairs_nonnull(F.col("shipment_cost")).alias("cost_n"))
 
 
 def carrier_performance_view(t: Tables) -> DataFrame:
