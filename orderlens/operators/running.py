@@ -15,15 +15,24 @@ from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, value: str, group: str, order: list[str],
-                out: str = "running_total", slices: int | None = None) -> DataFrame:
+                out: str = "running_total", slices: int | None = None,
+                split_ties: bool = True) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``group`` up to this row.
 
     Rows are ordered by ``group`` then ``order``; the sum is null while every
     value so far is null, as a SQL running sum is.  ``slices`` is the number
     of range partitions (default: the session's shuffle partition count).
+
+    With ``split_ties`` (for inputs whose rows equal in ``order`` are
+    interchangeable) a row-position tiebreak is appended to the ordering, so a
+    large group of equal keys, such as many copies of one order, is spread
+    over several slices instead of landing in one.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if split_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        order = [*order, "_tie"]
     keys = [group, *order]
     sliced = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
               .withColumn("_slice", F.spark_partition_id()))
@@ -50,4 +59,4 @@ def running_sum(df: DataFrame, value: str, group: str, order: list[str],
     total = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_run"), F.lit(0))
     seen = F.coalesce(F.col("_offset_n"), F.lit(0)) + F.col("_run_n")
     return joined.withColumn(out, F.when(seen > 0, total)) \
-                 .drop("_slice", "_run", "_run_n", "_offset", "_offset_n")
+                 .drop("_slice", "_run", "_run_n", "_offset", "_offset_n", "_tie")

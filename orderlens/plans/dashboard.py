@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import iso_week, weekday_monday0, year_range
-from orderlens.functions.measures import (DELIVERED, delivered, exact, margin, money, pct, ratio,
-                                          tier)
+from orderlens.functions.measures import (DELIVERED, delivered, exact, margin, money, nan_to_null,
+                                          pct, ratio, tier)
+from orderlens.operators.joins import PAIR_WEIGHT, pairs_count, pairs_nonnull, pairs_sum
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
 
@@ -287,12 +288,27 @@ def carrier_bands(t: Tables, low_below: float = 90.0, mid_below: float = 95.0) -
 
 
 def region_delivery_profile(t: Tables) -> DataFrame:
-    v = views.order_fulfillment(t).filter(F.col("status") == F.lit(DELIVERED))
-    r = v.groupBy("region").agg(
-        F.sum("days_to_deliver").alias("days_sum"), F.count("days_to_deliver").alias("days_n"),
-        F.sum("delay_days").alias("delay_sum"), F.count("delay_days").alias("delay_n"),
-        F.sum(exact("shipment_cost", 2)).alias("cost_sum"), F.count("shipment_cost").alias("cost_n"),
-        F.count(F.lit(1)).alias("shipments"))
+    """Means per region over delivered fulfilment rows (order row x shipment, or the order alone).
+
+    Each side is first reduced to distinct rows with a count, so re-sent copies
+    collapse before the join; a fulfilment row's weight is the product of the
+    two counts (an order without a shipment counts once per order row).
+    """
+    o = delivered(t.orders).groupBy("order_id", "region", "order_date") \
+        .agg(F.count(F.lit(1)).alias("_w_o"))
+    s = t.shipments.filter(F.col("order_id").isNotNull()) \
+        .groupBy("order_id", "actual_delivery", "delay_days", "shipment_cost") \
+        .agg(F.count(F.lit(1)).alias("_w_s"))
+    j = o.join(s, "order_id", "left") \
+        .withColumn(PAIR_WEIGHT, F.col("_w_o") * F.coalesce(F.col("_w_s"), F.lit(1)))
+    days = F.datediff("actual_delivery", "order_date")
+    delay = nan_to_null("delay_days").cast("int")
+    r = j.groupBy("region").agg(
+        pairs_sum(days).alias("days_sum"), pairs_nonnull(days).alias("days_n"),
+        pairs_sum(delay).alias("delay_sum"), pairs_nonnull(delay).alias("delay_n"),
+        pairs_sum(F.col("shipment_cost")).alias("cost_sum"),
+        pairs_nonnull(F.col("shipment_cost")).alias("cost_n"),
+        pairs_count().alias("shipments"))
     return r.select("region", ratio("days_sum", "days_n", 1).alias("avg_days"),
                     ratio("delay_sum", "delay_n", 2).alias("avg_delay"),
                     ratio("cost_sum", "cost_n", 2).alias("avg_cost"), "shipments") \

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import delivered, exact, margin, nan_to_null, pct, ratio
-from orderlens.operators.joins import bounded_broadcast
+from orderlens.operators.joins import (PAIR_WEIGHT, bounded_broadcast, pairs_count, pairs_nonnull,
+                                      pairs_sum)
 from orderlens.operators.versions import first_version
 from orderlens.sources.tables import Tables
 
@@ -118,7 +119,9 @@ GROUP BY 1, 2, 3, 4
 
 
 def extract_supplier_scorecard(t: Tables) -> DataFrame:
-    ships = completed_shipments(t)
+    # Shipment copies collapse into one weighted row before the join.
+    ships = completed_shipments(t).groupBy("order_id", "on_time_flag", "delay_days",
+                                           "shipment_cost").agg(F.count(F.lit(1)).alias(PAIR_WEIGHT))
     firsts = dedupe_orders_by_key(t).select("order_id", "supplier_id", "supplier_name",
                                              "supplier_country", "revenue")
     roster = bounded_broadcast(t.suppliers.select(
@@ -128,11 +131,12 @@ def extract_supplier_scorecard(t: Tables) -> DataFrame:
     keys = ["supplier_id", "supplier_name", "supplier_country", "contracted_lead_days",
             "reliability_score", "supplier_category"]
     g = j.dropna(subset=keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        _zero_sum("on_time_flag").alias("on_time_count"),
-        F.sum("delay_days").alias("delay_sum"), F.count("delay_days").alias("delay_n"),
-        _zero_sum(exact("shipment_cost", 2)).alias("cost"),
-        _zero_sum("revenue").alias("rev"))
+        pairs_count().alias("total_shipments"),
+        F.coalesce(pairs_sum(F.col("on_time_flag")), F.lit(0)).alias("on_time_count"),
+        pairs_sum(F.col("delay_days")).alias("delay_sum"),
+        pairs_nonnull(F.col("delay_days")).alias("delay_n"),
+        F.coalesce(pairs_sum(exact("shipment_cost", 2)), F.lit(0)).alias("cost"),
+        F.coalesce(pairs_sum(F.col("revenue")), F.lit(0)).alias("rev"))
     return g.select(
         *keys, "total_shipments", F.col("on_time_count").cast("bigint").alias("on_time_count"),
         ratio("delay_sum", "delay_n", 2).alias("avg_delay_days"),

@@ -24,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import DELIVERED, margin, money, nan_to_null, pct, ratio
+from orderlens.operators.joins import (PAIR_WEIGHT, pairs_count, pairs_count_if, pairs_nonnull,
+                                      pairs_sum)
 from orderlens.sources.orders_current import upsert_orders, upsert_shipments
 from orderlens.sources.tables import ORDER_RECORDS, SHIPMENT_RECORDS
 
@@ -208,14 +210,22 @@ def carrier_performance_stream(spark: SparkSession, order_landing: str, shipment
         cur_o = all_o.filter(F.col("batch_id") == batch_id)
         cur_s = all_s.filter(F.col("batch_id") == batch_id)
         s_cols = ["order_id", "carrier", "on_time", "delay_days", "shipment_cost"]
+
+        def counted(df: DataFrame, cols: list[str], weight: str) -> DataFrame:
+            # Copies collapse into one row with a count before the join.
+            return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(weight))
         # New order rows meet every shipment so far; new shipments meet earlier orders.
-        pairs = cur_o.select("order_id").join(all_s.select(*s_cols), "order_id") \
-            .unionByName(prev_o.select("order_id").join(cur_s.select(*s_cols), "order_id"))
+        pairs = counted(cur_o, ["order_id"], "_w_o").join(counted(all_s, s_cols, "_w_s"), "order_id") \
+            .unionByName(counted(prev_o, ["order_id"], "_w_o")
+                         .join(counted(cur_s, s_cols, "_w_s"), "order_id")) \
+            .withColumn(PAIR_WEIGHT, F.col("_w_o") * F.col("_w_s"))
         delay = nan_to_null("delay_days")
         partial = pairs.groupBy("carrier").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("on_time")).alias("on_time_n"),
-            F.sum(delay.cast("decimal(20,4)")).alias("delay_sum"), F.count(delay).alias("delay_n"),
-            F.sum("shipment_cost").alias("cost_sum"), F.count("shipment_cost").alias("cost_n"))
+            pairs_count().alias("n"), pairs_count_if(F.col("on_time")).alias("on_time_n"),
+            pairs_sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
+            pairs_nonnull(delay).alias("delay_n"),
+            pairs_sum(F.col("shipment_cost")).alias("cost_sum"),
+            pairs_nonnull(F.col("shipment_cost")).alias("cost_n"))
         _write_partitions(partial.withColumn("batch_id", F.lit(batch_id)), p_path, "batch_id")
 
     return run_available(orders.unionByName(ships), on_batch, checkpoint)

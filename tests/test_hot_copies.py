@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import compare_with_sql
 from conftest import data_root, duck_for
-from orderlens.plans import analysis, report, views
+from orderlens.plans import analysis, dashboard, extracts, report, views
 from orderlens.session import scratch_path
 from orderlens.sources.tables import read_tables
 
@@ -42,7 +42,10 @@ def hot(spark):
     (analysis.supplier_delay_distribution, analysis.SUPPLIER_DELAY_DISTRIBUTION_SQL),
     (analysis.region_fulfillment_days, analysis.REGION_FULFILLMENT_DAYS_SQL),
     (report.report_worst_suppliers, report.REPORT_WORST_SUPPLIERS_SQL),
-], ids=["carrier", "supplier", "delay_histogram", "region_days", "worst_suppliers"])
+    (dashboard.region_delivery_profile, dashboard.REGION_DELIVERY_PROFILE_SQL),
+    (extracts.extract_supplier_scorecard, extracts.EXTRACT_SUPPLIER_SCORECARD_SQL),
+], ids=["carrier", "supplier", "delay_histogram", "region_days", "worst_suppliers",
+        "region_profile", "supplier_extract"])
 def test_hot_order_copies(hot, build, sql):
     tables, con = hot
     compare_with_sql(build(tables), con, sql)
@@ -58,3 +61,18 @@ def test_copies_collapse_before_the_join(hot):
     text = buf.getvalue()
     # Each side is aggregated per order before it is shuffled for the join.
     assert text.count("HashAggregate(keys=[order_id") >= 2
+
+
+def test_running_total_spreads_copies(hot):
+    """The copies share a date and an order id; they may run in any order, so
+    each day's closing total is compared, and the slices stay balanced."""
+    tables, con = hot
+    ran = analysis.running_revenue_ytd(tables, slices=16)
+    closes = ran.groupBy("year", "order_date").agg(F.max("running_total_ytd").alias("close"))
+    compare_with_sql(closes, con,
+                     "SELECT CAST(year(order_date) AS INTEGER) AS year, order_date, "
+                     "round(sum(sum(revenue)) OVER (PARTITION BY year(order_date) "
+                     "ORDER BY order_date), 2)::DOUBLE AS close FROM order_records "
+                     "WHERE status = 'Delivered' GROUP BY 1, 2")
+    sizes = [r[0] for r in ran.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert max(sizes) < COPIES
