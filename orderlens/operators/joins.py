@@ -23,16 +23,25 @@ from orderlens.functions.measures import delivered
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_BOUND_CHECKS: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows, so the check stays cheap
     even when the bound is exceeded; in that case the DataFrame is returned
-    unchanged and Spark plans a shuffle join.
+    unchanged and Spark plans a shuffle join.  The outcome is remembered for
+    the same plan over the same input files, so a dimension read by many
+    queries in one session is counted once; new or replaced files change the
+    key and are counted again.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
+    small = _BOUND_CHECKS.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _BOUND_CHECKS[key] = small
+    return F.broadcast(dim) if small else dim
 
 
 PAIR_WEIGHT = "_pairs"
