@@ -115,3 +115,18 @@ def tier(value: Column | str, bounds: list[tuple[float, str]], otherwise: str |
 def as_double(df: DataFrame, *names: str) -> DataFrame:
     """Cast the named columns to double (for the published column types)."""
     return df.withColumns({n: F.col(n).cast("double") for n in names})
+
+
+def exact_mean_sql(expr: str, places: int, scale: int = 4) -> str:
+    """SQL text for a rounded mean computed exactly in integers.
+
+    ``expr`` must hold values with at most ``scale`` decimal places; the mean
+    is rounded half away from zero to ``places`` places.  Used by the SQL
+    statements that state a query's result independently of Spark.
+    """
+    unit = 10 ** scale
+    total = f"CAST(sum(round(({expr}) * {unit})) AS HUGEINT)"
+    n = f"count({expr})"
+    top = f"(2 * abs({total}) * {10 ** places} + {unit} * {n})"
+    return (f"CAST(sign({total}) * ({top} // nullif(2 * {unit} * {n}, 0)) AS DOUBLE) "
+            f"/ {10 ** places}")

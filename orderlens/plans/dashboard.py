@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import iso_week, weekday_monday0, year_range
-from orderlens.functions.measures import (DELIVERED, delivered, exact, margin, money, nan_to_null,
-                                          pct, ratio, tier)
+from orderlens.functions.measures import (DELIVERED, delivered, exact, exact_mean_sql, margin, money,
+                                          nan_to_null, pct, ratio, tier)
 from orderlens.operators.joins import PAIR_WEIGHT, pairs_count, pairs_nonnull, pairs_sum
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
@@ -358,3 +358,93 @@ def carrier_alerts(t: Tables, target: float = 92.0, danger_below: float = 85.0)
 def monthly_series(t: Tables) -> DataFrame:
     """Revenue, profit and orders by month, for the trend chart."""
     return views.monthly_revenue(t).select("month", "revenue", "gross_profit", "orders")
+
+
+SUPPLIER_RISK_SQL = f"""
+SELECT supplier_id, supplier_name, supplier_country, supplier_category, on_time_rate_pct, avg_delay_days,
+       total_shipments, total_shipping_cost, revenue_handled, reliability_score,
+       CASE WHEN on_time_rate_pct < 85 THEN 'HIGH' WHEN on_time_rate_pct < 92 THEN 'MEDIUM' ELSE 'LOW' END
+           AS risk
+FROM ({views.SUPPLIER_SCORECARD_VIEW_SQL})
+"""
+
+SUPPLIER_KPIS_SQL = f"""
+SELECT count(*) AS suppliers, count(DISTINCT supplier_country) AS countries,
+       {exact_mean_sql('on_time_rate_pct', 1)} AS avg_otr,
+       count(*) FILTER (WHERE risk = 'HIGH') AS high_risk,
+       CAST((2 * 100 * count(*) FILTER (WHERE risk = 'HIGH') + count(*)) // nullif(2 * count(*), 0)
+            AS DOUBLE) AS high_risk_pct,
+       CAST((2 * CAST(sum(round(total_shipping_cost * 100)) AS HUGEINT) + 1000000) // 2000000 AS DOUBLE)
+           / 100 AS shipping_cost_m
+FROM ({SUPPLIER_RISK_SQL})
+"""
+
+CARRIER_BANDS_SQL = f"""
+SELECT *, CASE WHEN on_time_pct IS NULL THEN NULL WHEN on_time_pct < 90 THEN 'low'
+               WHEN on_time_pct < 95 THEN 'mid' ELSE 'high' END AS band
+FROM ({views.CARRIER_PERFORMANCE_VIEW_SQL})
+"""
+
+CARRIER_ALERTS_SQL = f"""
+SELECT carrier, on_time_pct, avg_delay_days, avg_shipment_cost,
+       CASE WHEN on_time_pct < 85 THEN 'danger' ELSE 'warning' END AS severity
+FROM ({views.CARRIER_PERFORMANCE_VIEW_SQL}) WHERE on_time_pct < 92
+"""
+
+LOGISTICS_KPIS_SQL = f"""
+WITH v AS ({views.CARRIER_PERFORMANCE_VIEW_SQL}),
+b AS (SELECT carrier, on_time_pct, avg_shipment_cost, total_shipments FROM v
+      ORDER BY on_time_pct DESC NULLS LAST, carrier NULLS LAST LIMIT 1),
+w AS (SELECT carrier, on_time_pct FROM v ORDER BY on_time_pct NULLS LAST, carrier NULLS LAST LIMIT 1),
+a AS (SELECT {exact_mean_sql('avg_shipment_cost', 2)} AS avg_shipment_cost,
+             CAST((2 * CAST(sum(round(total_shipment_cost * 100)) AS HUGEINT) + 1000000) // 2000000
+                  AS DOUBLE) / 100 AS spend_m FROM v)
+SELECT b.carrier AS best_carrier, b.on_time_pct AS best_pct, b.avg_shipment_cost AS best_avg_cost,
+       b.total_shipments AS best_shipments, w.carrier AS worst_carrier, w.on_time_pct AS worst_pct,
+       a.avg_shipment_cost, CASE WHEN b.carrier IS NULL AND w.carrier IS NULL AND
+       (SELECT count(*) FROM v) = 0 THEN NULL ELSE a.spend_m END AS spend_m
+FROM a LEFT JOIN b ON true LEFT JOIN w ON true
+"""
+
+GLOBAL_KPI_TICKER_SQL = f"""
+WITH h AS (SELECT CAST(sum(revenue * 100) AS HUGEINT) AS rev_c, sum(revenue) AS rev,
+                  sum(revenue - cogs) AS profit, count(DISTINCT order_id) AS orders
+           FROM order_records WHERE status = 'Delivered'),
+s AS (SELECT {exact_mean_sql('on_time_rate_pct', 1)} AS otr FROM ({views.SUPPLIER_SCORECARD_VIEW_SQL})),
+c AS (SELECT {exact_mean_sql('on_time_pct', 1)} AS carrier_otr
+      FROM ({views.CARRIER_PERFORMANCE_VIEW_SQL}))
+SELECT CAST(sign(rev_c) * ((2 * abs(rev_c) + 1000000) // 2000000) AS DOUBLE) / 100 AS rev_m,
+       round(100 * profit / nullif(rev, 0), 2) AS margin, orders, otr, carrier_otr,
+       otr >= 90 AS otr_ok, carrier_otr >= 90 AS carrier_otr_ok
+FROM h, s, c
+"""
+
+CATEGORY_TREEMAP_SQL = f"""
+WITH leaves AS (SELECT category, sub_category, round(sum(CAST(revenue AS DECIMAL(38,2))), 0) AS revenue,
+                       round(sum(CAST(gross_profit AS DECIMAL(38,2))), 0) AS profit
+                FROM ({views.PRODUCT_PERFORMANCE_SQL}) GROUP BY ALL)
+SELECT 'sub_category' AS level, category, sub_category, revenue::DOUBLE AS revenue,
+       profit::DOUBLE AS profit FROM leaves
+UNION ALL
+SELECT 'category', category, NULL, sum(revenue)::DOUBLE, sum(profit)::DOUBLE FROM leaves GROUP BY category
+"""
+
+PRODUCT_EXPLORER_SQL = f"""
+SELECT product_name, category, sub_category, orders, units_sold, revenue, gross_profit, margin_pct,
+       avg_discount_pct
+FROM ({views.PRODUCT_PERFORMANCE_SQL})
+ORDER BY revenue DESC NULLS LAST, product_id NULLS LAST, product_name NULLS LAST, category NULLS LAST,
+         sub_category NULLS LAST
+LIMIT 12
+"""
+
+CATEGORY_OPTIONS_SQL = f"""
+SELECT 0 AS position, 'All' AS category
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY category) AS INTEGER), category
+FROM (SELECT DISTINCT category FROM ({views.PRODUCT_PERFORMANCE_SQL}) WHERE category IS NOT NULL)
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT month, revenue, gross_profit, orders FROM ({views.MONTHLY_REVENUE_SQL})
+"""

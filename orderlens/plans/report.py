@@ -232,3 +232,9 @@ def report_highlights(t: Tables) -> DataFrame:
         .unionByName(extreme(carriers, "most_reliable_carrier", "carrier", "on_time_pct", True)) \
         .unionByName(extreme(carriers, "cheapest_carrier", "carrier", "avg_cost", False)) \
         .unionByName(direction)
+
+
+REPORT_SUPPLIER_FLAGS_SQL = f"""
+SELECT *, CASE WHEN on_time_pct < 85 THEN 'HIGH RISK' WHEN on_time_pct < 92 THEN 'MEDIUM RISK' END AS flag
+FROM ({REPORT_WORST_SUPPLIERS_SQL})
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import exact, ratio, tier
+from orderlens.functions.measures import exact, exact_mean_sql, ratio, tier
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
 
@@ -114,3 +114,74 @@ def sheet_margin_by_category(t: Tables) -> DataFrame:
     g = v.groupBy("category").agg(_mean4("margin_pct").alias("margin_pct"),
                                   _sum4("revenue").alias("revenue"))
     return g.orderBy(F.col("margin_pct").desc_nulls_last(), *_asc("category"))
+
+
+CALC_PROFIT_TIER_SQL = f"""
+SELECT *, CASE WHEN margin_pct >= 45 THEN 'High (>=45%)' WHEN margin_pct >= 30 THEN 'Mid (30-44%)'
+               ELSE 'Low (<30%)' END AS profit_tier
+FROM ({views.PRODUCT_PERFORMANCE_SQL})
+"""
+
+CALC_RISK_TIER_SQL = f"""
+SELECT *, CASE WHEN on_time_rate_pct < 85 THEN 'HIGH RISK' WHEN on_time_rate_pct < 92 THEN 'MEDIUM'
+               ELSE 'ON TARGET' END AS risk_tier
+FROM ({views.SUPPLIER_SCORECARD_VIEW_SQL})
+"""
+
+CALC_CARRIER_STATUS_SQL = f"""
+SELECT *, CASE WHEN on_time_pct >= 92 THEN 'On Target' ELSE 'Below Target' END AS vs_target
+FROM ({views.CARRIER_PERFORMANCE_VIEW_SQL})
+"""
+
+CALC_MOM_GROWTH_SQL = f"""
+WITH m AS (SELECT month, revenue, CAST(round(coalesce(revenue, 0) * 100) AS HUGEINT) AS c
+           FROM ({views.MONTHLY_REVENUE_SQL})),
+l AS (SELECT *, lag(c) OVER (ORDER BY month NULLS LAST) AS p FROM m)
+SELECT month, revenue,
+       CAST(sign((c - p) * 100) * ((2 * abs((c - p) * 100) * 10000 + abs(p)) // nullif(2 * abs(p), 0))
+            AS DOUBLE) / 10000 AS mom_growth_pct
+FROM l
+"""
+
+SHEET_TOP_PRODUCTS_SQL = f"""
+SELECT product_name, category, profit_tier, round(sum(revenue), 4) AS revenue,
+       round(sum(gross_profit), 4) AS gross_profit
+FROM ({CALC_PROFIT_TIER_SQL}) GROUP BY ALL
+"""
+
+SHEET_SUPPLIER_ON_TIME_SQL = f"""
+SELECT supplier_name, risk_tier, {exact_mean_sql('on_time_rate_pct', 4)} AS on_time_rate_pct,
+       {exact_mean_sql('avg_delay_days', 4)} AS avg_delay_days,
+       round(sum(revenue_handled), 4) AS revenue_handled
+FROM ({CALC_RISK_TIER_SQL}) GROUP BY ALL
+"""
+
+SHEET_REGIONAL_REVENUE_SQL = f"""
+SELECT region, segment, round(sum(revenue), 4) AS revenue, round(sum(gross_profit), 4) AS gross_profit,
+       {exact_mean_sql('margin_pct', 4)} AS margin_pct
+FROM ({views.REGIONAL_SUMMARY_SQL}) GROUP BY ALL
+"""
+
+SHEET_CARRIER_COST_RELIABILITY_SQL = f"""
+SELECT carrier, vs_target, {exact_mean_sql('on_time_pct', 4)} AS on_time_pct,
+       {exact_mean_sql('avg_shipment_cost', 4)} AS avg_shipment_cost,
+       sum(total_shipments)::BIGINT AS total_shipments
+FROM ({CALC_CARRIER_STATUS_SQL}) GROUP BY ALL
+"""
+
+SHEET_REVENUE_VS_MARGIN_SQL = f"""
+SELECT product_name, category, round(sum(revenue), 4) AS revenue,
+       {exact_mean_sql('margin_pct', 4)} AS margin_pct, sum(units_sold)::BIGINT AS units_sold
+FROM ({views.PRODUCT_PERFORMANCE_SQL}) GROUP BY ALL
+"""
+
+SHEET_MARGIN_BY_CATEGORY_SQL = f"""
+SELECT category, {exact_mean_sql('margin_pct', 4)} AS margin_pct, round(sum(revenue), 4) AS revenue
+FROM ({views.PRODUCT_PERFORMANCE_SQL}) GROUP BY ALL
+"""
+
+SHEET_REVENUE_TREND_SQL = f"""
+SELECT month, round(sum(revenue), 4) AS revenue, round(sum(gross_profit), 4) AS gross_profit,
+       sum(orders)::BIGINT AS orders
+FROM ({views.MONTHLY_REVENUE_SQL}) GROUP BY ALL
+"""

@@ -8,7 +8,8 @@ import pytest
 
 from compare import compare_with_sql
 from conftest import duck_for
-from orderlens.plans import analysis, audits, dashboard, extracts, prepare, report, views
+from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
+                             workbook)
 from orderlens.sources.tables import read_tables
 
 PAIRS = [
@@ -61,6 +62,28 @@ PAIRS = [
     (prepare.price_orders, prepare.PRICE_ORDERS_SQL),
     (audits.order_shipment_match_audit, audits.ORDER_SHIPMENT_MATCH_AUDIT_SQL),
     (audits.late_arrival_summary, audits.LATE_ARRIVAL_SUMMARY_SQL),
+    (dashboard.supplier_risk, dashboard.SUPPLIER_RISK_SQL),
+    (dashboard.supplier_kpis, dashboard.SUPPLIER_KPIS_SQL),
+    (dashboard.carrier_bands, dashboard.CARRIER_BANDS_SQL),
+    (dashboard.carrier_alerts, dashboard.CARRIER_ALERTS_SQL),
+    (dashboard.logistics_kpis, dashboard.LOGISTICS_KPIS_SQL),
+    (dashboard.global_kpi_ticker, dashboard.GLOBAL_KPI_TICKER_SQL),
+    (dashboard.category_treemap, dashboard.CATEGORY_TREEMAP_SQL),
+    (dashboard.product_explorer, dashboard.PRODUCT_EXPLORER_SQL),
+    (dashboard.category_options, dashboard.CATEGORY_OPTIONS_SQL),
+    (dashboard.monthly_series, dashboard.MONTHLY_SERIES_SQL),
+    (report.report_supplier_flags, report.REPORT_SUPPLIER_FLAGS_SQL),
+    (workbook.calc_mom_growth, workbook.CALC_MOM_GROWTH_SQL),
+    (workbook.calc_profit_tier, workbook.CALC_PROFIT_TIER_SQL),
+    (workbook.calc_risk_tier, workbook.CALC_RISK_TIER_SQL),
+    (workbook.calc_carrier_status, workbook.CALC_CARRIER_STATUS_SQL),
+    (workbook.sheet_top_products, workbook.SHEET_TOP_PRODUCTS_SQL),
+    (workbook.sheet_supplier_on_time, workbook.SHEET_SUPPLIER_ON_TIME_SQL),
+    (workbook.sheet_regional_revenue, workbook.SHEET_REGIONAL_REVENUE_SQL),
+    (workbook.sheet_carrier_cost_reliability, workbook.SHEET_CARRIER_COST_RELIABILITY_SQL),
+    (workbook.sheet_revenue_vs_margin, workbook.SHEET_REVENUE_VS_MARGIN_SQL),
+    (workbook.sheet_margin_by_category, workbook.SHEET_MARGIN_BY_CATEGORY_SQL),
+    (workbook.sheet_revenue_trend, workbook.SHEET_REVENUE_TREND_SQL),
 ]
 
 SIZES = ["sf0.001", "odd", "sf0.01"]
