@@ -238,3 +238,48 @@ REPORT_SUPPLIER_FLAGS_SQL = f"""
 SELECT *, CASE WHEN on_time_pct < 85 THEN 'HIGH RISK' WHEN on_time_pct < 92 THEN 'MEDIUM RISK' END AS flag
 FROM ({REPORT_WORST_SUPPLIERS_SQL})
 """
+
+ANOMALY_ALERTS_SQL = f"""
+WITH s AS ({REPORT_WORST_SUPPLIERS_SQL}), c AS ({REPORT_CARRIERS_SQL}), g AS ({REPORT_RECENT_GROWTH_SQL}),
+a AS (SELECT 'supplier' AS kind, supplier_name AS subject, on_time_pct AS value, 80.0 AS threshold
+      FROM s WHERE on_time_pct < 80
+      UNION ALL SELECT 'carrier', carrier, on_time_pct, 85.0 FROM c WHERE on_time_pct < 85
+      UNION ALL SELECT 'revenue_month', strftime(month, '%Y-%m-%d'), mom_revenue_growth_pct, 20.0
+      FROM g WHERE abs(mom_revenue_growth_pct) >= 20),
+k AS (SELECT count(DISTINCT kind) AS n FROM a)
+SELECT x.kind, x.subject, x.value, x.threshold,
+       CASE WHEN k.n >= 2 THEN 'HIGH' WHEN k.n = 1 THEN 'MEDIUM' ELSE 'LOW' END AS overall_risk
+FROM (SELECT * FROM a UNION ALL SELECT 'overall', NULL, NULL, NULL) x, k
+"""
+
+REPORT_HIGHLIGHTS_SQL = f"""
+WITH k AS ({REPORT_KPIS_SQL}), p AS ({REPORT_TOP_PRODUCTS_SQL}), r AS ({REPORT_REGIONS_SQL}),
+c AS ({REPORT_CARRIERS_SQL}), g AS ({REPORT_RECENT_GROWTH_SQL}),
+share AS (SELECT CAST(sum(round(p.revenue * 100)) AS HUGEINT) AS s,
+                 (SELECT CAST(round(gross_revenue * 100) AS HUGEINT) FROM k) AS t FROM p),
+findings AS (SELECT * FROM (VALUES ('strongest_region'), ('weakest_region'), ('most_reliable_carrier'),
+                                   ('cheapest_carrier')) v(finding)),
+best AS (
+  (SELECT 'strongest_region' AS finding, region AS subject, revenue AS value FROM r
+   WHERE revenue IS NOT NULL ORDER BY revenue DESC, region NULLS LAST LIMIT 1)
+  UNION ALL
+  (SELECT 'weakest_region', region, revenue FROM r
+   WHERE revenue IS NOT NULL ORDER BY revenue, region NULLS LAST LIMIT 1)
+  UNION ALL
+  (SELECT 'most_reliable_carrier', carrier, on_time_pct FROM c
+   WHERE on_time_pct IS NOT NULL ORDER BY on_time_pct DESC, carrier NULLS LAST LIMIT 1)
+  UNION ALL
+  (SELECT 'cheapest_carrier', carrier, avg_cost FROM c
+   WHERE avg_cost IS NOT NULL ORDER BY avg_cost, carrier NULLS LAST LIMIT 1)),
+latest AS (SELECT mom_revenue_growth_pct AS v, row_number() OVER (ORDER BY month DESC) AS rn FROM g)
+SELECT 'top5_revenue_share' AS finding, NULL AS subject,
+       CAST(sign(s) * ((2 * abs(s) * 10000 + t) // nullif(2 * t, 0)) AS DOUBLE) / 100 AS value FROM share
+UNION ALL
+SELECT f.finding, b.subject, b.value FROM findings f LEFT JOIN best b ON f.finding = b.finding
+UNION ALL
+SELECT 'growth_direction',
+       CASE WHEN l1.v IS NULL OR l2.v IS NULL THEN NULL WHEN l1.v > l2.v THEN 'accelerating'
+            ELSE 'not accelerating' END,
+       l1.v
+FROM (SELECT 1) one LEFT JOIN latest l1 ON l1.rn = 1 LEFT JOIN latest l2 ON l2.rn = 2
+"""

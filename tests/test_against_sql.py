@@ -84,6 +84,8 @@ PAIRS = [
     (workbook.sheet_revenue_vs_margin, workbook.SHEET_REVENUE_VS_MARGIN_SQL),
     (workbook.sheet_margin_by_category, workbook.SHEET_MARGIN_BY_CATEGORY_SQL),
     (workbook.sheet_revenue_trend, workbook.SHEET_REVENUE_TREND_SQL),
+    (report.anomaly_alerts, report.ANOMALY_ALERTS_SQL),
+    (report.report_highlights, report.REPORT_HIGHLIGHTS_SQL),
 ]
 
 SIZES = ["sf0.001", "odd", "sf0.01"]
