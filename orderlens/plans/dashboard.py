@@ -448,3 +448,16 @@ FROM (SELECT DISTINCT category FROM ({views.PRODUCT_PERFORMANCE_SQL}) WHERE cate
 MONTHLY_SERIES_SQL = f"""
 SELECT month, revenue, gross_profit, orders FROM ({views.MONTHLY_REVENUE_SQL})
 """
+
+FLOW_GRAPH_INDEX_SQL = f"""
+WITH e AS (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, supplier_name NULLS LAST,
+                                                  category NULLS LAST) AS pos
+           FROM ({SUPPLIER_CATEGORY_FLOW_SQL})),
+s AS (SELECT supplier_name, row_number() OVER (ORDER BY min(pos)) - 1 AS id FROM e GROUP BY supplier_name),
+c AS (SELECT category, row_number() OVER (ORDER BY min(pos)) - 1 + (SELECT count(*) FROM s) AS id
+      FROM e GROUP BY category)
+SELECT CAST(s.id AS INTEGER) AS source, e.supplier_name AS source_label, CAST(c.id AS INTEGER) AS target,
+       e.category AS target_label, e.revenue AS value
+FROM e JOIN s ON e.supplier_name IS NOT DISTINCT FROM s.supplier_name
+JOIN c ON e.category IS NOT DISTINCT FROM c.category
+"""

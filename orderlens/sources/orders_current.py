@@ -45,3 +45,10 @@ def order_upsert_merge(t: Tables, path: str | None = None) -> DataFrame:
     target = path or scratch_path(spark, "current-orders")
     upsert_orders(spark, t.orders, target)
     return current_orders(spark, target)
+
+
+ORDER_UPSERT_MERGE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM order_records)
+WHERE rn = 1
+"""

@@ -10,6 +10,7 @@ from compare import compare_with_sql
 from conftest import duck_for
 from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
                              workbook)
+from orderlens.sources import orders_current
 from orderlens.sources.tables import read_tables
 
 PAIRS = [
@@ -86,6 +87,9 @@ PAIRS = [
     (workbook.sheet_revenue_trend, workbook.SHEET_REVENUE_TREND_SQL),
     (report.anomaly_alerts, report.ANOMALY_ALERTS_SQL),
     (report.report_highlights, report.REPORT_HIGHLIGHTS_SQL),
+    (dashboard.flow_graph_index, dashboard.FLOW_GRAPH_INDEX_SQL),
+    (audits.constraint_audit, audits.CONSTRAINT_AUDIT_SQL),
+    (orders_current.order_upsert_merge, orders_current.ORDER_UPSERT_MERGE_SQL),
 ]
 
 SIZES = ["sf0.001", "odd", "sf0.01"]
