@@ -92,11 +92,6 @@ def profit_of(revenue: str = "revenue", cogs: str = "cogs") -> Column:
     return F.col(revenue) - F.col(cogs)
 
 
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round an exact-valued column half away from zero, returned as a double."""
-    return F.round(exact(c, max(places + 2, _UNIT_SCALE)), places).cast("double")
-
-
 def tier(value: Column | str, bounds: list[tuple[float, str]], otherwise: str | None,
          strict: bool = True) -> Column:
     """A ``when`` chain: the first (bound, label) whose test passes wins.
@@ -112,11 +107,6 @@ def tier(value: Column | str, bounds: list[tuple[float, str]], otherwise: str |
     return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
 
 
-def as_double(df: DataFrame, *names: str) -> DataFrame:
-    """Cast the named columns to double (for the published column types)."""
-    return df.withColumns({n: F.col(n).cast("double") for n in names})
-
-
 def exact_mean_sql(expr: str, places: int, scale: int = 4) -> str:
     """SQL text for a rounded mean computed exactly in integers.
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import iso_week, weekday_monday0, year_range
-from orderlens.functions.measures import (DELIVERED, delivered, exact, exact_mean_sql, margin, money,
-                                          nan_to_null, pct, ratio, tier)
+from orderlens.functions.measures import (DELIVERED, delivered, exact, exact_mean_sql, margin, mean,
+                                          money, nan_to_null, pct, ratio, tier)
 from orderlens.operators.joins import PAIR_WEIGHT, pairs_count, pairs_nonnull, pairs_sum
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
@@ -26,17 +26,12 @@ def _asc(*names: str) -> list:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def _unweighted_mean(c: str, places: int) -> F.Column:
-    """Rounded mean of already-rounded figures, each taken at face value."""
-    return ratio(F.sum(exact(c)), F.count(c), places)
-
-
 def global_kpi_ticker(t: Tables, healthy: float = 90.0) -> DataFrame:
     head = delivered(t.orders).agg(
         F.sum("revenue").alias("rev"), F.sum(F.col("revenue") - F.col("cogs")).alias("profit"),
         F.count_distinct("order_id").alias("orders"))
-    sup = views.supplier_scorecard_view(t).agg(_unweighted_mean("on_time_rate_pct", 1).alias("otr"))
-    car = views.carrier_performance_view(t).agg(_unweighted_mean("on_time_pct", 1).alias("carrier_otr"))
+    sup = views.supplier_scorecard_view(t).agg(mean("on_time_rate_pct", 1).alias("otr"))
+    car = views.carrier_performance_view(t).agg(mean("on_time_pct", 1).alias("carrier_otr"))
     # Three one-row aggregates side by side.
     row = head.crossJoin(sup).crossJoin(car)
     return row.select(
@@ -234,7 +229,7 @@ def supplier_kpis(t: Tables) -> DataFrame:
     one = r.agg(
         F.count(F.lit(1)).alias("suppliers"),
         F.count_distinct("supplier_country").alias("countries"),
-        _unweighted_mean("on_time_rate_pct", 1).alias("avg_otr"),
+        mean("on_time_rate_pct", 1).alias("avg_otr"),
         F.count_if(F.col("risk") == F.lit("HIGH")).alias("high_risk"),
         F.sum(exact("total_shipping_cost", 2)).alias("cost"))
     return one.select("suppliers", "countries", "avg_otr", "high_risk",
@@ -338,7 +333,7 @@ def logistics_kpis(t: Tables) -> DataFrame:
             F.col("total_shipments")))).alias("best"),
         F.max(F.when(F.col("worst_rank") == 1, F.struct(F.col("carrier"), F.col("on_time_pct"))))
         .alias("worst"),
-        _unweighted_mean("avg_shipment_cost", 2).alias("avg_shipment_cost"),
+        mean("avg_shipment_cost", 2).alias("avg_shipment_cost"),
         F.sum(exact("total_shipment_cost", 2)).alias("spend"))
     return one.select(
         F.col("best.carrier").alias("best_carrier"), F.col("best.on_time_pct").alias("best_pct"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import exact, exact_mean_sql, ratio, tier
+from orderlens.functions.measures import exact, exact_mean_sql, mean, ratio, tier
 from orderlens.plans import views
 from orderlens.sources.tables import Tables
 
@@ -19,11 +19,6 @@ def _asc(*names: str) -> list:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def _mean4(c: str) -> F.Column:
-    """Unweighted mean of a column's (already rounded) values, rounded to 4 places."""
-    return ratio(F.sum(exact(c)), F.count(c), 4)
-
-
 def _sum4(c: str) -> F.Column:
     return F.round(F.sum(exact(c)), 4).cast("double")
 
@@ -80,8 +75,8 @@ def sheet_top_products(t: Tables) -> DataFrame:
 def sheet_supplier_on_time(t: Tables) -> DataFrame:
     v = calc_risk_tier(t)
     g = v.groupBy("supplier_name", "risk_tier").agg(
-        _mean4("on_time_rate_pct").alias("on_time_rate_pct"),
-        _mean4("avg_delay_days").alias("avg_delay_days"),
+        mean("on_time_rate_pct", 4).alias("on_time_rate_pct"),
+        mean("avg_delay_days", 4).alias("avg_delay_days"),
         _sum4("revenue_handled").alias("revenue_handled"))
     return g.orderBy(F.col("on_time_rate_pct").asc_nulls_last(), *_asc("supplier_name", "risk_tier"))
 
@@ -90,28 +85,28 @@ def sheet_regional_revenue(t: Tables) -> DataFrame:
     v = views.regional_summary(t)
     g = v.groupBy("region", "segment").agg(
         _sum4("revenue").alias("revenue"), _sum4("gross_profit").alias("gross_profit"),
-        _mean4("margin_pct").alias("margin_pct"))
+        mean("margin_pct", 4).alias("margin_pct"))
     return g.orderBy(F.col("revenue").desc_nulls_last(), *_asc("region", "segment"))
 
 
 def sheet_carrier_cost_reliability(t: Tables) -> DataFrame:
     v = calc_carrier_status(t)
     return v.groupBy("carrier", "vs_target").agg(
-        _mean4("on_time_pct").alias("on_time_pct"),
-        _mean4("avg_shipment_cost").alias("avg_shipment_cost"),
+        mean("on_time_pct", 4).alias("on_time_pct"),
+        mean("avg_shipment_cost", 4).alias("avg_shipment_cost"),
         F.sum("total_shipments").alias("total_shipments"))
 
 
 def sheet_revenue_vs_margin(t: Tables) -> DataFrame:
     v = views.product_performance(t)
     return v.groupBy("product_name", "category").agg(
-        _sum4("revenue").alias("revenue"), _mean4("margin_pct").alias("margin_pct"),
+        _sum4("revenue").alias("revenue"), mean("margin_pct", 4).alias("margin_pct"),
         F.sum("units_sold").alias("units_sold"))
 
 
 def sheet_margin_by_category(t: Tables) -> DataFrame:
     v = views.product_performance(t)
-    g = v.groupBy("category").agg(_mean4("margin_pct").alias("margin_pct"),
+    g = v.groupBy("category").agg(mean("margin_pct", 4).alias("margin_pct"),
                                   _sum4("revenue").alias("revenue"))
     return g.orderBy(F.col("margin_pct").desc_nulls_last(), *_asc("category"))
 
