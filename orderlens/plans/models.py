@@ -3,8 +3,8 @@
 The delay-risk model is a Spark ML pipeline (indexing, one-hot encoding,
 imputation and logistic regression) trained on delivered shipments with a
 known outcome; training and scoring are distributed.  The demand forecast is
-a per-category seasonal trend fitted with grouped sums (closed-form least
-squares), so it is a few aggregations over the monthly series.
+a per-category level with a pooled, damped growth rate, computed with a few
+aggregations over the monthly series.
 """
 
 from __future__ import annotations
@@ -109,61 +109,58 @@ def holdout_auc(t: Tables, scores: DataFrame) -> float:
     return float(evaluator.evaluate(joined))
 
 
-def demand_forecast(t: Tables, horizon: int = 3) -> DataFrame:
+def demand_forecast(t: Tables, horizon: int = 3, history_before: str | None = None,
+                    damping: float = 0.5) -> DataFrame:
     """Monthly delivered units per category for the ``horizon`` months after the history.
 
-    Per category: a month-of-year seasonal index (mean units in that calendar
-    month over the category's mean), a least-squares linear trend on the
-    deseasonalised series, and a band of two residual standard deviations.
-    Months are counted from the first month with delivered orders; months
-    without orders count as zero units.
+    Each category's level is its mean monthly units over the last twelve
+    months of history (months without orders count as zero).  The level is
+    carried forward with the year-over-year growth of all categories together
+    (last twelve months against the twelve before, clipped to [0.5, 2] and
+    damped by ``damping``), applied from the middle of the level's window.
+    The band is two standard deviations of the category's last twelve months.
+    Back-tests over the order history favoured this over per-category
+    seasonal indices, which two or three years of months make noisy.
+
+    ``history_before`` (an ISO date) limits the history to earlier order dates,
+    which is how the forecast is checked against the months that followed.
     """
+    history = delivered(t.orders).filter(F.col("order_date").isNotNull())
+    if history_before is not None:
+        history = history.filter(F.col("order_date") < F.lit(history_before).cast("date"))
     # Null categories are forecast as a group of their own; a sentinel keeps
     # them joinable and is turned back into null at the end.
-    monthly = delivered(t.orders).filter(F.col("order_date").isNotNull()) \
-        .groupBy(F.coalesce("category", F.lit(_NO_CATEGORY)).alias("category"),
-                 month_start("order_date").alias("month")) \
+    monthly = history.groupBy(F.coalesce("category", F.lit(_NO_CATEGORY)).alias("category"),
+                              month_start("order_date").alias("month")) \
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units"))
     span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last"))
     # The calendar of months is one row per month of history.
     months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month")))
-                         .alias("month"), "first")
+                         .alias("month"), "last")
     cats = monthly.select("category").distinct()
     grid = cats.crossJoin(months).join(monthly, ["category", "month"], "left") \
         .select("category", "month", F.coalesce("units", F.lit(0.0)).alias("units"),
-                F.months_between("month", "first").cast("int").alias("t"),
-                F.month("month").alias("moy"))
-    cat_mean = grid.groupBy("category").agg(F.avg("units").alias("mean_units"))
-    seasonal = grid.groupBy("category", "moy").agg(F.avg("units").alias("moy_units")) \
-        .join(cat_mean, "category") \
-        .select("category", "moy",
-                F.when(F.col("mean_units") > 0, F.col("moy_units") / F.col("mean_units"))
-                .otherwise(F.lit(1.0)).alias("season"))
-    deseason = grid.join(seasonal, ["category", "moy"]) \
-        .withColumn("y", F.when(F.col("season") > 0, F.col("units") / F.col("season"))
-                    .otherwise(F.col("units")))
-    fit = deseason.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    fit = fit.withColumn("slope", F.when(denom != 0, (F.col("n") * F.col("sty")
-                                                      - F.col("st") * F.col("sy")) / denom)
-                         .otherwise(F.lit(0.0))) \
-        .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    resid = deseason.join(fit.select("category", "slope", "intercept"), "category") \
-        .groupBy("category").agg(F.stddev_samp(
-            F.col("units") - (F.col("intercept") + F.col("slope") * F.col("t")) * F.col("season"))
-            .alias("sigma"))
-    ahead = span.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-                        "first", "last") \
-        .select("step", F.add_months("last", F.col("step")).alias("month"), "first")
-    future = cats.crossJoin(ahead).select(
-        "category", "month", "step", F.months_between("month", "first").cast("int").alias("t"),
-        F.month("month").alias("moy"))
-    out = future.join(fit.select("category", "slope", "intercept", "n"), "category") \
-        .join(seasonal, ["category", "moy"], "left").join(resid, "category", "left")
-    point = F.greatest(F.lit(0.0), (F.col("intercept") + F.col("slope") * F.col("t"))
-                       * F.coalesce("season", F.lit(1.0)))
+                F.months_between("last", "month").cast("int").alias("age"))
+    recent = F.col("age") < 12
+    previous = (F.col("age") >= 12) & (F.col("age") < 24)
+    per_cat = grid.groupBy("category").agg(
+        F.avg(F.when(recent, F.col("units"))).alias("level"),
+        F.stddev_samp(F.when(recent, F.col("units"))).alias("sigma"),
+        F.count(F.lit(1)).alias("history_months"))
+    growth = grid.agg(
+        F.sum(F.when(recent, F.col("units"))).alias("recent_units"),
+        F.sum(F.when(previous, F.col("units"))).alias("previous_units"),
+        F.count_distinct(F.when(previous, F.col("month"))).alias("previous_months"))
+    raw = F.when((F.col("previous_months") == 12) & (F.col("previous_units") > 0),
+                 F.col("recent_units") / F.col("previous_units")).otherwise(F.lit(1.0))
+    growth = growth.select(
+        (F.lit(1.0) + F.lit(damping) * (F.least(F.greatest(raw, F.lit(0.5)), F.lit(2.0)) - 1))
+        .alias("yearly_growth"))
+    ahead = span.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last") \
+        .select("step", F.add_months("last", F.col("step")).alias("month"))
+    # Categories x horizon months, with one-row growth: all small.
+    out = per_cat.crossJoin(growth).crossJoin(ahead)
+    point = F.col("level") * F.pow(F.col("yearly_growth"), (F.lit(5.5) + F.col("step")) / 12)
     band = F.lit(2.0) * F.coalesce("sigma", F.lit(0.0))
     return out.select(
         F.when(F.col("category") != F.lit(_NO_CATEGORY), F.col("category")).alias("category"),
@@ -171,7 +168,7 @@ def demand_forecast(t: Tables, horizon: int = 3) -> DataFrame:
         F.round(point, 1).alias("forecast_units"),
         F.round(F.greatest(F.lit(0.0), point - band), 1).alias("lower_units"),
         F.round(point + band, 1).alias("upper_units"),
-        F.round(F.col("slope"), 3).alias("trend_per_month"),
-        F.round(F.coalesce("season", F.lit(1.0)), 3).alias("seasonal_index"),
-        F.col("n").alias("history_months"),
+        F.round("level", 1).alias("level_units"),
+        F.round("yearly_growth", 4).alias("yearly_growth"),
+        "history_months",
     ).orderBy(F.col("category").asc_nulls_last(), "month")

@@ -82,3 +82,26 @@ def test_forecast_covers_every_category(spark):
     assert {r.category for r in f} == cats
     assert all(r.months_ahead in (1, 2, 3) for r in f) and len(f) == 3 * len(cats)
     assert all(r.lower_units <= r.forecast_units <= r.upper_units for r in f)
+
+
+@pytest.mark.parametrize("cutoff", ["2024-04-01", "2024-07-01"])
+def test_forecast_beats_last_year_mean_on_held_out_months(spark, cutoff):
+    """Fit on history before the cutoff; compare with the three months after it."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    t = read_tables(spark, os.path.join(data_root(), "sf0.1"))
+    f = models.demand_forecast(t, history_before=cutoff).collect()
+    actual = {(r[0], r[1]): float(r[2] or 0) for r in
+              t.orders.filter("status = 'Delivered'").groupBy("category", F.trunc("order_date", "month"))
+              .agg(F.sum("quantity")).collect()}
+    start = dt.date.fromisoformat(cutoff)
+    naive = {}
+    for (cat, month), units in actual.items():
+        if month is not None and dt.date(start.year - 1, start.month, 1) <= month < start:
+            naive[cat] = naive.get(cat, 0.0) + units / 12
+    err = sum(abs(r.forecast_units - actual.get((r.category, r.month), 0.0)) for r in f)
+    base = sum(abs(naive.get(r.category, 0.0) - actual.get((r.category, r.month), 0.0)) for r in f)
+    total = sum(actual.get((r.category, r.month), 0.0) for r in f)
+    assert err / total < 0.2
+    assert err <= base * 1.05
