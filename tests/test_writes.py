@@ -102,3 +102,16 @@ def test_extract_csv_read_back(spark):
         back = extract_sink.read_csv_extract(spark, f"{root}/{name}", want)
         assert written[name] == want.count()
         assert _rows(back) == _rows(want), name
+
+
+def test_dashboard_refresh_round_trip(spark):
+    from orderlens.sources import dashboard_store
+    t = read_tables(spark, os.path.join(data_root(), "odd"))
+    root = scratch_path(spark, "dashboard-test")
+    written = {r[0]: r[1] for r in dashboard_store.dashboard_dataset_refresh(t, root).collect()}
+    assert set(written) == set(dashboard_store.DATASETS)
+    for name, build in dashboard_store.DATASETS.items():
+        back = spark.read.parquet(f"{root}/{name}")
+        want = build(t)
+        assert written[name] == want.count()
+        assert _rows(back.select(*want.columns)) == _rows(want), name
