@@ -85,11 +85,16 @@ def delay_risk_pipeline() -> Pipeline:
 
 
 def delivery_delay_risk_model(t: Tables) -> DataFrame:
-    """Train on labelled non-held-out shipments; score every distinct shipment."""
+    """Train on labelled non-held-out shipments; score every distinct shipment.
+
+    With no labelled shipment to learn from, every shipment gets 0.5.
+    """
     shared_dir(t.orders.sparkSession)
     feats = shipment_features(t).persist()
     try:
         train = feats.filter(F.col("late").isNotNull() & ~_is_holdout())
+        if train.limit(1).count() == 0:
+            return feats.select("shipment_id", F.lit(0.5).alias("p_late")).checkpoint(eager=True)
         model = delay_risk_pipeline().fit(train)
         scored = model.transform(feats)
         out = scored.select("shipment_id",
