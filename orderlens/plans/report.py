@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.calendar import month_start
 from orderlens.functions.measures import delivered, exact, margin, money, nan_to_null, pct, ratio
 from orderlens.operators.joins import (pairs_count, pairs_count_if, pairs_nonnull, pairs_sum,
                                       weighted_delivered_pairs)
 from orderlens.plans import views
+from orderlens.session import shared_dir
 from orderlens.sources.tables import Tables
 
 
@@ -22,8 +24,32 @@ def _asc(*names: str) -> list:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def report_kpis(t: Tables) -> DataFrame:
-    d = delivered(t.orders).agg(*views.sales_sums(), F.count("revenue").alias("revenue_n"))
+# Grouping columns of the shared report sums; a level names which one is grouped.
+SUMMARY_KEYS = ["product_name", "region", "month"]
+LEVEL_OF = {"total": 7, "product_name": 3, "region": 5, "month": 6}
+
+
+def _delivered_rows(t: Tables) -> DataFrame:
+    return delivered(t.orders).select("order_id", "revenue", "cogs", "product_name", "region",
+                                      month_start("order_date").alias("month"))
+
+
+def report_sums(t: Tables) -> DataFrame:
+    """Delivered sums for the whole table, per product name, per region and per month.
+
+    One scan and one aggregation (grouping sets) serve every report dataset
+    built on order rows; ``level`` tells the groupings apart (see LEVEL_OF).
+    """
+    sets = [[], ["product_name"], ["region"], ["month"]]
+    return _delivered_rows(t).groupingSets(sets, *SUMMARY_KEYS).agg(
+        F.grouping_id().alias("level"), *views.sales_sums(), F.count("revenue").alias("revenue_n"))
+
+
+def _level(sums: DataFrame, name: str) -> DataFrame:
+    return sums.filter(F.col("level") == F.lit(LEVEL_OF[name]))
+
+
+def _kpis_from(d: DataFrame) -> DataFrame:
     return d.select(
         money("revenue_sum").alias("gross_revenue"),
         money("cogs_sum").alias("total_cogs"),
@@ -34,6 +60,11 @@ def report_kpis(t: Tables) -> DataFrame:
     )
 
 
+def report_kpis(t: Tables) -> DataFrame:
+    return _kpis_from(delivered(t.orders).agg(*views.sales_sums(),
+                                              F.count("revenue").alias("revenue_n")))
+
+
 REPORT_KPIS_SQL = """
 SELECT round(sum(revenue), 2)::DOUBLE AS gross_revenue, round(sum(cogs), 2)::DOUBLE AS total_cogs,
        round(sum(revenue - cogs), 2)::DOUBLE AS gross_profit,
@@ -43,10 +74,14 @@ FROM order_records WHERE status = 'Delivered'
 """
 
 
+def _top_products_from(g: DataFrame, n: int) -> DataFrame:
+    return g.orderBy(F.col("revenue_sum").desc_nulls_last(), *_asc("product_name")).limit(n) \
+        .select("product_name", money("revenue_sum").alias("revenue"))
+
+
 def report_top_products(t: Tables, n: int = 5) -> DataFrame:
-    g = delivered(t.orders).groupBy("product_name").agg(F.sum("revenue").alias("rev"))
-    return g.orderBy(F.col("rev").desc_nulls_last(), *_asc("product_name")).limit(n) \
-        .select("product_name", money("rev").alias("revenue"))
+    g = delivered(t.orders).groupBy("product_name").agg(F.sum("revenue").alias("revenue_sum"))
+    return _top_products_from(g, n)
 
 
 REPORT_TOP_PRODUCTS_SQL = """
@@ -56,12 +91,16 @@ ORDER BY sum(revenue) DESC NULLS LAST, product_name NULLS LAST LIMIT 5
 """
 
 
-def report_regions(t: Tables) -> DataFrame:
-    g = delivered(t.orders).groupBy("region").agg(F.sum("revenue").alias("rev"))
-    return g.select("region", money("rev").alias("revenue")) \
+def _regions_from(g: DataFrame) -> DataFrame:
+    return g.select("region", money("revenue_sum").alias("revenue")) \
         .orderBy(F.col("revenue").desc_nulls_last(), *_asc("region"))
 
 
+def report_regions(t: Tables) -> DataFrame:
+    return _regions_from(delivered(t.orders).groupBy("region")
+                         .agg(F.sum("revenue").alias("revenue_sum")))
+
+
 REPORT_REGIONS_SQL = """
 SELECT region, round(sum(revenue), 2)::DOUBLE AS revenue
 FROM order_records WHERE status = 'Delivered' GROUP BY region
@@ -112,12 +151,21 @@ FROM shipment_records WHERE on_time IS NOT NULL GROUP BY carrier
 """
 
 
-def report_recent_growth(t: Tables, n: int | None = 3) -> DataFrame:
-    g = views.mom_growth(t).filter(F.col("month").isNotNull()) \
-        .select("month", "revenue", "mom_revenue_growth_pct").orderBy(F.col("month").desc())
+def _recent_growth_from(monthly: DataFrame, n: int | None) -> DataFrame:
+    # One row per month: the unpartitioned window is small.
+    w = Window.orderBy(F.col("month").asc_nulls_last())
+    m = monthly.withColumn("prev", F.lag("revenue_sum").over(w))
+    g = m.filter(F.col("month").isNotNull()).select(
+        "month", money("revenue_sum").alias("revenue"),
+        pct(F.col("revenue_sum") - F.col("prev"), "prev").alias("mom_revenue_growth_pct")) \
+        .orderBy(F.col("month").desc())
     return g.limit(n) if n is not None else g
 
 
+def report_recent_growth(t: Tables, n: int | None = 3) -> DataFrame:
+    return _recent_growth_from(views.monthly_sales(t.orders), n)
+
+
 REPORT_RECENT_GROWTH_SQL = """
 WITH m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(revenue) AS rev
            FROM order_records WHERE status = 'Delivered' GROUP BY 1),
@@ -137,14 +185,23 @@ def _as_array(df: DataFrame, order: list, fields: list[str], name: str) -> DataF
 
 
 def kpi_snapshot(t: Tables) -> DataFrame:
-    """One row: the report's six datasets nested, plus the whole record as JSON."""
-    kpis = report_kpis(t).select(F.struct("gross_revenue", "total_cogs", "gross_profit",
+    """One row: the report's six datasets nested, plus the whole record as JSON.
+
+    The four datasets built on order rows come from one grouping-sets
+    aggregation (a single scan and shuffle of the order facts).  Its result
+    holds one row per product name, region and month plus a total, and is
+    checkpointed to the shared folder so the four branches read it instead
+    of each recomputing it.
+    """
+    shared_dir(t.orders.sparkSession)
+    sums = report_sums(t).checkpoint(eager=True)
+    kpis = _kpis_from(_level(sums, "total")).select(F.struct("gross_revenue", "total_cogs", "gross_profit",
                                           "margin_pct", "total_orders", "avg_order_value")
                                  .alias("kpis"))
-    top = _as_array(report_top_products(t), [F.col("revenue").desc_nulls_last(),
+    top = _as_array(_top_products_from(_level(sums, "product_name"), 5), [F.col("revenue").desc_nulls_last(),
                                              F.col("product_name").asc_nulls_last()],
                     ["product_name", "revenue"], "top_products")
-    regions = _as_array(report_regions(t), [F.col("revenue").desc_nulls_last(),
+    regions = _as_array(_regions_from(_level(sums, "region")), [F.col("revenue").desc_nulls_last(),
                                             F.col("region").asc_nulls_last()],
                         ["region", "revenue"], "top_regions")
     sups = _as_array(report_worst_suppliers(t), [F.col("on_time_pct").asc_nulls_last(),
@@ -153,7 +210,7 @@ def kpi_snapshot(t: Tables) -> DataFrame:
     cars = _as_array(report_carriers(t), [F.col("on_time_pct").desc_nulls_last(),
                                           F.col("carrier").asc_nulls_last()],
                      ["carrier", "on_time_pct", "avg_cost"], "carriers")
-    trend = _as_array(report_recent_growth(t), [F.col("month").desc()],
+    trend = _as_array(_recent_growth_from(_level(sums, "month"), 3), [F.col("month").desc()],
                       ["month", "revenue", "mom_revenue_growth_pct"], "mom_trend")
     # Six one-row frames side by side.
     snap = kpis.crossJoin(top).crossJoin(regions).crossJoin(sups).crossJoin(cars).crossJoin(trend)
@@ -197,9 +254,13 @@ def anomaly_alerts(t: Tables, supplier_below: float = 80.0, carrier_below: float
 
 
 def report_highlights(t: Tables) -> DataFrame:
+    """The report's checkable findings, from the shared report sums (one scan of the orders)."""
     spark = t.orders.sparkSession
-    share = report_top_products(t).agg(F.sum(exact("revenue", 2)).alias("top")) \
-        .crossJoin(report_kpis(t).select(exact("gross_revenue", 2).alias("total"))) \
+    shared_dir(spark)
+    sums = report_sums(t).checkpoint(eager=True)
+    share = _top_products_from(_level(sums, "product_name"), 5) \
+        .agg(F.sum(exact("revenue", 2)).alias("top")) \
+        .crossJoin(_kpis_from(_level(sums, "total")).select(exact("gross_revenue", 2).alias("total"))) \
         .select(F.lit("top5_revenue_share").alias("finding"),
                 F.lit(None).cast("string").alias("subject"),
                 pct("top", "total", 2).alias("value"))
@@ -214,9 +275,9 @@ def report_highlights(t: Tables) -> DataFrame:
                                      F.col(subject).alias("subject"),
                                      F.col(value).cast("double").alias("value")), "finding", "left")
 
-    regions = report_regions(t)
+    regions = _regions_from(_level(sums, "region"))
     carriers = report_carriers(t)
-    recent = report_recent_growth(t, 2).withColumn(
+    recent = _recent_growth_from(_level(sums, "month"), 2).withColumn(
         "_r", F.row_number().over(Window.orderBy(F.col("month").desc())))
     growth = recent.agg(
         F.max(F.when(F.col("_r") == 1, F.col("mom_revenue_growth_pct"))).alias("latest"),
