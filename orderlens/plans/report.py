@@ -49,6 +49,19 @@ def _level(sums: DataFrame, name: str) -> DataFrame:
     return sums.filter(F.col("level") == F.lit(LEVEL_OF[name]))
 
 
+def _total(sums: DataFrame) -> DataFrame:
+    """The total row, present (with no orders) even when there are no delivered rows.
+
+    The grouping set () yields no row over empty input, unlike a global
+    aggregate; aggregating its at most one row restores that row.
+    """
+    total = _level(sums, "total")
+    return total.agg(F.coalesce(F.max("orders"), F.lit(0)).alias("orders"),
+                     F.max("revenue_sum").alias("revenue_sum"), F.max("cogs_sum").alias("cogs_sum"),
+                     F.max("profit_sum").alias("profit_sum"),
+                     F.coalesce(F.max("revenue_n"), F.lit(0)).alias("revenue_n"))
+
+
 def _kpis_from(d: DataFrame) -> DataFrame:
     return d.select(
         money("revenue_sum").alias("gross_revenue"),
@@ -195,7 +208,7 @@ def kpi_snapshot(t: Tables) -> DataFrame:
     """
     shared_dir(t.orders.sparkSession)
     sums = report_sums(t).checkpoint(eager=True)
-    kpis = _kpis_from(_level(sums, "total")).select(F.struct("gross_revenue", "total_cogs", "gross_profit",
+    kpis = _kpis_from(_total(sums)).select(F.struct("gross_revenue", "total_cogs", "gross_profit",
                                           "margin_pct", "total_orders", "avg_order_value")
                                  .alias("kpis"))
     top = _as_array(_top_products_from(_level(sums, "product_name"), 5), [F.col("revenue").desc_nulls_last(),
@@ -260,7 +273,7 @@ def report_highlights(t: Tables) -> DataFrame:
     sums = report_sums(t).checkpoint(eager=True)
     share = _top_products_from(_level(sums, "product_name"), 5) \
         .agg(F.sum(exact("revenue", 2)).alias("top")) \
-        .crossJoin(_kpis_from(_level(sums, "total")).select(exact("gross_revenue", 2).alias("total"))) \
+        .crossJoin(_kpis_from(_total(sums)).select(exact("gross_revenue", 2).alias("total"))) \
         .select(F.lit("top5_revenue_share").alias("finding"),
                 F.lit(None).cast("string").alias("subject"),
                 pct("top", "total", 2).alias("value"))
