@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import DELIVERED, margin, money, nan_to_null, pct, ratio
@@ -67,6 +68,14 @@ def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
+def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Like ``_read``, but a folder nothing has been written to yet reads as empty."""
+    try:
+        return _read(spark, path, like)
+    except AnalysisException:
+        return spark.createDataFrame([], like.schema)
+
+
 def _month_key(date_col: str) -> F.Column:
     return F.coalesce(F.date_format(month_start(date_col), "yyyy-MM"), F.lit("none"))
 
@@ -98,33 +107,47 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoi
                            max_files: int | None = None) -> StreamingQuery:
     """Maintain delivered revenue, cost, profit and margin per order month.
 
-    ``out``/rows holds the delivered projection of every landed row by
-    (month, batch); ``out``/result holds one row per month, recomputed for the
-    months a batch touched.
+    Sums are additive, so each batch writes its own per-month sums
+    (``out``/sums, by month and batch).  Distinct orders are not additive:
+    ``out``/orders keeps each (month, order_id) pair once, written by the
+    batch that first brought it, and a batch only looks up its own pairs
+    among the earlier ones of the months it touches (one narrow column).
+    The monthly result is the sum of the batch sums and the number of pairs.
     """
-    rows_path, result_path = f"{out}/rows", f"{out}/result"
+    sums_path, pairs_path = f"{out}/sums", f"{out}/orders"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("status") == F.lit(DELIVERED)).select(
             month_start("order_date").alias("month"), "order_id", "revenue", "cogs",
-            _month_key("order_date").alias("month_key"), F.lit(batch_id).alias("batch_id"))
-        _write_partitions(rows, rows_path, "month_key", "batch_id")
-        history = _read(spark, rows_path, rows).join(_touched(rows, "month_key"), "month_key",
-                                                     "left_semi")
-        monthly = history.groupBy("month_key", "month").agg(
-            F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("rev"),
-            F.sum("cogs").alias("cogs_sum"), F.sum(F.col("revenue") - F.col("cogs")).alias("profit"))
-        _write_partitions(monthly, result_path, "month_key")
+            _month_key("order_date").alias("month_key"))
+        sums = rows.groupBy("month_key", "month").agg(
+            F.sum("revenue").alias("rev"), F.sum("cogs").alias("cogs_sum"),
+            F.sum(F.col("revenue") - F.col("cogs")).alias("profit"),
+            F.count(F.lit(1)).alias("rows")).withColumn("batch_id", F.lit(batch_id))
+        _write_partitions(sums, sums_path, "month_key", "batch_id")
+        pairs = rows.select("month_key", "order_id").distinct()
+        earlier = _read_or_empty(spark, pairs_path, pairs.withColumn("batch_id", F.lit(batch_id))) \
+            .filter(F.col("batch_id") < batch_id) \
+            .join(_touched(rows, "month_key"), "month_key", "left_semi")
+        fresh = pairs.join(earlier.select("month_key", "order_id"), ["month_key", "order_id"],
+                           "left_anti").withColumn("batch_id", F.lit(batch_id))
+        _write_partitions(fresh, pairs_path, "month_key", "batch_id")
 
     stream = landing_stream(spark, landing, ORDER_RECORDS, max_files)
     return run_available(stream, on_batch, checkpoint)
 
 
 def monthly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
-    m = spark.read.parquet(f"{out}/result")
+    sums = spark.read.parquet(f"{out}/sums").groupBy("month_key").agg(
+        F.first("month", ignorenulls=True).alias("month"), F.sum("rev").alias("rev"),
+        F.sum("cogs_sum").alias("cogs_sum"), F.sum("profit").alias("profit"))
+    orders = spark.read.parquet(f"{out}/orders").groupBy("month_key") \
+        .agg(F.count(F.lit(1)).alias("orders"))
+    m = sums.join(orders, "month_key", "left")
     return m.select(
         "month", F.year("month").alias("year"), F.month("month").alias("month_num"),
-        month_label("month").alias("month_label"), "orders",
+        month_label("month").alias("month_label"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         money("rev").alias("revenue"), money("cogs_sum").alias("cogs"),
         money("profit").alias("gross_profit"), margin("profit", "rev").alias("margin_pct"),
     ).orderBy(F.col("month").asc_nulls_last())
