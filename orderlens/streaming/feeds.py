@@ -7,11 +7,12 @@ keeps its progress in a checkpoint folder, so it can be stopped and restarted
 
 Results must not depend on batch boundaries, on stops, or on how late a row
 lands, and no row may be dropped for lateness.  Every write is therefore
-idempotent for a given batch id: raw projections are written to partitions
-keyed by batch id (so a replayed batch replaces its own output), and result
-tables are recomputed only for the partitions a batch touched, from all rows
-landed so far.  A replay after a failure rewrites the same partitions with
-the same content.
+idempotent for a given batch id: each batch writes only partitions keyed by
+its own batch id (so a replay after a failure replaces its own output with
+the same content), and reads only what earlier batches wrote.  Additive
+measures are kept as per-batch partial sums; distinct counts keep each key
+once, written by the batch that first brought it; current-state tables are
+merged by key.
 """
 
 from __future__ import annotations
@@ -162,8 +163,11 @@ def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint
     ``allowed_lateness_days + 1`` days after its order date; the rule depends
     only on the row, so results do not depend on batch sizes or stops.  A day
     is final once the feed has landed rows past its bound.
+
+    As in the monthly stream, each batch writes its own per-day sums and the
+    (day, order_id) pairs of accepted rows not seen in earlier batches.
     """
-    rows_path, result_path = f"{out}/rows", f"{out}/result"
+    sums_path, pairs_path = f"{out}/sums", f"{out}/orders"
     bound_days = allowed_lateness_days + 1
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -171,16 +175,20 @@ def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint
         rows = batch.filter(F.col("status") == F.lit(DELIVERED)).select(
             "order_date", "order_id", "revenue", "loaded_at",
             F.coalesce(F.col("loaded_at") < closes, F.lit(False)).alias("accepted"),
-            _month_key("order_date").alias("month_key"), F.lit(batch_id).alias("batch_id"))
-        _write_partitions(rows, rows_path, "month_key", "batch_id")
-        history = _read(spark, rows_path, rows).join(_touched(rows, "month_key"), "month_key",
-                                                     "left_semi")
-        daily = history.groupBy("month_key", "order_date").agg(
+            _month_key("order_date").alias("month_key"))
+        sums = rows.groupBy("month_key", "order_date").agg(
             F.sum(F.when(F.col("accepted"), F.col("revenue"))).alias("rev"),
-            F.count_distinct(F.when(F.col("accepted"), F.col("order_id"))).alias("orders"),
             F.count_if(~F.col("accepted")).alias("refused_rows"),
-            F.max("loaded_at").alias("last_landed"))
-        _write_partitions(daily, result_path, "month_key")
+            F.max("loaded_at").alias("last_landed")).withColumn("batch_id", F.lit(batch_id))
+        _write_partitions(sums, sums_path, "month_key", "batch_id")
+        pairs = rows.filter(F.col("accepted")).select("month_key", "order_date", "order_id").distinct()
+        earlier = _read_or_empty(spark, pairs_path, pairs.withColumn("batch_id", F.lit(batch_id))) \
+            .filter(F.col("batch_id") < batch_id) \
+            .join(_touched(rows, "month_key"), "month_key", "left_semi")
+        fresh = pairs.join(earlier.select("month_key", "order_date", "order_id"),
+                           ["month_key", "order_date", "order_id"], "left_anti") \
+            .withColumn("batch_id", F.lit(batch_id))
+        _write_partitions(fresh, pairs_path, "month_key", "batch_id")
 
     stream = landing_stream(spark, landing, ORDER_RECORDS, max_files)
     return run_available(stream, on_batch, checkpoint)
@@ -188,10 +196,17 @@ def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint
 
 def daily_revenue_result(spark: SparkSession, out: str, allowed_lateness_days: int = 30,
                          with_status: bool = False) -> DataFrame:
-    d = spark.read.parquet(f"{out}/result")
-    cols = ["order_date", money("rev").alias("revenue"), "orders", "refused_rows"]
+    sums = spark.read.parquet(f"{out}/sums")
+    days = sums.groupBy("month_key", "order_date").agg(
+        F.sum("rev").alias("rev"), F.sum("refused_rows").alias("refused_rows"))
+    orders = spark.read.parquet(f"{out}/orders").groupBy("month_key", "order_date") \
+        .agg(F.count(F.lit(1)).alias("orders"))
+    d = days.join(orders, ["month_key", "order_date"], "left")
+    cols = ["order_date", money("rev").alias("revenue"),
+            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+            F.col("refused_rows").cast("bigint").alias("refused_rows")]
     if with_status:
-        landed_until = spark.read.parquet(f"{out}/rows").agg(F.max("loaded_at").alias("wm"))
+        landed_until = sums.agg(F.max("last_landed").alias("wm"))
         closes = F.date_add("order_date", allowed_lateness_days + 1).cast("timestamp_ntz")
         d = d.crossJoin(landed_until).withColumn("final", F.col("wm") >= closes)
         cols.append("final")
