@@ -26,8 +26,6 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import DELIVERED, margin, money, nan_to_null, pct, ratio
-from orderlens.operators.joins import (PAIR_WEIGHT, pairs_count, pairs_count_if, pairs_nonnull,
-                                      pairs_sum)
 from orderlens.sources.orders_current import upsert_orders, upsert_shipments
 from orderlens.sources.tables import ORDER_RECORDS, SHIPMENT_RECORDS
 
@@ -218,55 +216,31 @@ def carrier_performance_stream(spark: SparkSession, order_landing: str, shipment
                                ) -> StreamingQuery:
     """Carrier punctuality over delivered orders, from two feeds landing in any order.
 
-    Both feeds are read by one query (one checkpoint holds both offsets).  A
-    batch's new order rows are paired with all shipments landed before or in
-    the batch, and its new shipments with all earlier order rows, so every
-    (order row, shipment row) pair is counted exactly once whichever side
-    lands first.  Per-carrier sums are additive, so each batch writes its own
-    partial sums.
+    A stream-stream inner join on order_id pairs every shipment row with every
+    Delivered order row whichever side lands first: Spark keeps each side's
+    rows as keyed state (checkpointed with both sources' progress) and emits
+    each pair once.  There is no watermark, because no row may be dropped for
+    lateness, so the state keeps every key; on a cluster use the RocksDB state
+    store provider.  Per-carrier sums of the emitted pairs are additive, so
+    each batch writes its own partial sums.
     """
-    o_path, s_path, p_path = f"{out}/order_rows", f"{out}/shipment_rows", f"{out}/partials"
+    p_path = f"{out}/partials"
     orders = landing_stream(spark, order_landing, ORDER_RECORDS, max_files) \
-        .filter(F.col("status") == F.lit(DELIVERED)) \
-        .select(F.lit("order").alias("side"), "order_id",
-                *[F.lit(None).cast(t).alias(c) for c, t in
-                  [("carrier", "string"), ("on_time", "boolean"), ("delay_days", "double"),
-                   ("shipment_cost", "decimal(18,2)")]])
+        .filter(F.col("status") == F.lit(DELIVERED)).select(F.col("order_id").alias("o_order_id"))
     ships = landing_stream(spark, shipment_landing, SHIPMENT_RECORDS, max_files) \
-        .select(F.lit("shipment").alias("side"), "order_id", "carrier", "on_time", "delay_days",
-                "shipment_cost")
+        .filter(F.col("order_id").isNotNull()) \
+        .select("order_id", "carrier", "on_time", "delay_days", "shipment_cost")
+    pairs = ships.join(orders, F.col("order_id") == F.col("o_order_id"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        new_o = tagged.filter(F.col("side") == "order").select("order_id", "batch_id")
-        new_s = tagged.filter(F.col("side") == "shipment").drop("side")
-        _write_partitions(new_o, o_path, "batch_id")
-        _write_partitions(new_s, s_path, "batch_id")
-        all_o = _read(spark, o_path, new_o).filter(F.col("batch_id") <= batch_id)
-        all_s = _read(spark, s_path, new_s).filter(F.col("batch_id") <= batch_id)
-        prev_o = all_o.filter(F.col("batch_id") < batch_id)
-        cur_o = all_o.filter(F.col("batch_id") == batch_id)
-        cur_s = all_s.filter(F.col("batch_id") == batch_id)
-        s_cols = ["order_id", "carrier", "on_time", "delay_days", "shipment_cost"]
-
-        def counted(df: DataFrame, cols: list[str], weight: str) -> DataFrame:
-            # Copies collapse into one row with a count before the join.
-            return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(weight))
-        # New order rows meet every shipment so far; new shipments meet earlier orders.
-        pairs = counted(cur_o, ["order_id"], "_w_o").join(counted(all_s, s_cols, "_w_s"), "order_id") \
-            .unionByName(counted(prev_o, ["order_id"], "_w_o")
-                         .join(counted(cur_s, s_cols, "_w_s"), "order_id")) \
-            .withColumn(PAIR_WEIGHT, F.col("_w_o") * F.col("_w_s"))
         delay = nan_to_null("delay_days")
-        partial = pairs.groupBy("carrier").agg(
-            pairs_count().alias("n"), pairs_count_if(F.col("on_time")).alias("on_time_n"),
-            pairs_sum(delay.cast("decimal(20,4)")).alias("delay_sum"),
-            pairs_nonnull(delay).alias("delay_n"),
-            pairs_sum(F.col("shipment_cost")).alias("cost_sum"),
-            pairs_nonnull(F.col("shipment_cost")).alias("cost_n"))
+        partial = batch.groupBy("carrier").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("on_time")).alias("on_time_n"),
+            F.sum(delay.cast("decimal(20,4)")).alias("delay_sum"), F.count(delay).alias("delay_n"),
+            F.sum("shipment_cost").alias("cost_sum"), F.count("shipment_cost").alias("cost_n"))
         _write_partitions(partial.withColumn("batch_id", F.lit(batch_id)), p_path, "batch_id")
 
-    return run_available(orders.unionByName(ships), on_batch, checkpoint)
+    return run_available(pairs, on_batch, checkpoint)
 
 
 def carrier_performance_result(spark: SparkSession, out: str) -> DataFrame:
