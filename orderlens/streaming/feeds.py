@@ -11,8 +11,8 @@ idempotent for a given batch id: each batch writes only partitions keyed by
 its own batch id (so a replay after a failure replaces its own output with
 the same content), and reads only what earlier batches wrote.  Additive
 measures are kept as per-batch partial sums; distinct counts keep each key
-once, written by the batch that first brought it; current-state tables are
-merged by key.
+once, written by the batch that first brought it; the current-orders table is
+merged by key; shipment copies are dropped with Spark's keyed streaming state.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import DELIVERED, margin, money, nan_to_null, pct, ratio
-from orderlens.sources.orders_current import upsert_orders, upsert_shipments
+from orderlens.sources.orders_current import upsert_orders
 from orderlens.sources.tables import ORDER_RECORDS, SHIPMENT_RECORDS
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -90,9 +90,20 @@ def order_feed_ingest(spark: SparkSession, landing: str, table: str, checkpoint:
 
 def shipment_feed_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         max_files: int | None = None) -> StreamingQuery:
-    """Write each landed shipment once, dropping re-sent copies."""
-    stream = landing_stream(spark, landing, SHIPMENT_RECORDS, max_files)
-    return run_available(stream, lambda batch, _id: upsert_shipments(spark, batch, table), checkpoint)
+    """Write each landed shipment once, dropping re-sent copies.
+
+    Copies of a shipment are identical, so the first one to land is kept.
+    Spark's streaming ``dropDuplicates`` remembers the ids already written as
+    keyed state (no watermark: a copy may land any time later) and the Parquet
+    file sink commits each batch exactly once, so restarts neither lose nor
+    repeat a shipment.
+    """
+    stream = landing_stream(spark, landing, SHIPMENT_RECORDS, max_files).dropDuplicates(["shipment_id"])
+    query = stream.writeStream.format("parquet").outputMode("append") \
+        .option("checkpointLocation", checkpoint).option("path", table) \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 # -- incrementally maintained aggregates ------------------------------------
