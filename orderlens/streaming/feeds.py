@@ -147,11 +147,27 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoi
     return run_available(stream, on_batch, checkpoint)
 
 
+def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A folder a stream writes, read with its schema; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+MONTHLY_SUMS_SCHEMA = ("month date, rev decimal(28,2), cogs_sum decimal(28,2), "
+                       "profit decimal(29,2), rows bigint, month_key string, batch_id int")
+MONTHLY_ORDERS_SCHEMA = "order_id string, month_key string, batch_id int"
+DAILY_SUMS_SCHEMA = ("order_date date, rev decimal(28,2), refused_rows bigint, "
+                     "last_landed timestamp_ntz, month_key string, batch_id int")
+DAILY_ORDERS_SCHEMA = "order_date date, order_id string, month_key string, batch_id int"
+
+
 def monthly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
-    sums = spark.read.parquet(f"{out}/sums").groupBy("month_key").agg(
+    sums = _read_written(spark, f"{out}/sums", MONTHLY_SUMS_SCHEMA).groupBy("month_key").agg(
         F.first("month", ignorenulls=True).alias("month"), F.sum("rev").alias("rev"),
         F.sum("cogs_sum").alias("cogs_sum"), F.sum("profit").alias("profit"))
-    orders = spark.read.parquet(f"{out}/orders").groupBy("month_key") \
+    orders = _read_written(spark, f"{out}/orders", MONTHLY_ORDERS_SCHEMA).groupBy("month_key") \
         .agg(F.count(F.lit(1)).alias("orders"))
     m = sums.join(orders, "month_key", "left")
     return m.select(
@@ -205,10 +221,11 @@ def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint
 
 def daily_revenue_result(spark: SparkSession, out: str, allowed_lateness_days: int = 30,
                          with_status: bool = False) -> DataFrame:
-    sums = spark.read.parquet(f"{out}/sums")
+    sums = _read_written(spark, f"{out}/sums", DAILY_SUMS_SCHEMA)
     days = sums.groupBy("month_key", "order_date").agg(
         F.sum("rev").alias("rev"), F.sum("refused_rows").alias("refused_rows"))
-    orders = spark.read.parquet(f"{out}/orders").groupBy("month_key", "order_date") \
+    orders = _read_written(spark, f"{out}/orders", DAILY_ORDERS_SCHEMA) \
+        .groupBy("month_key", "order_date") \
         .agg(F.count(F.lit(1)).alias("orders"))
     d = days.join(orders, ["month_key", "order_date"], "left")
     cols = ["order_date", money("rev").alias("revenue"),
@@ -254,8 +271,13 @@ def carrier_performance_stream(spark: SparkSession, order_landing: str, shipment
     return run_available(pairs, on_batch, checkpoint)
 
 
+PARTIALS_SCHEMA = ("carrier string, n bigint, on_time_n bigint, delay_sum decimal(30,4), "
+                   "delay_n bigint, cost_sum decimal(28,2), cost_n bigint, batch_id int")
+
+
 def carrier_performance_result(spark: SparkSession, out: str) -> DataFrame:
-    p = spark.read.parquet(f"{out}/partials").groupBy("carrier").agg(
+    """Per-carrier figures from the partial sums written so far (empty before any pair)."""
+    p = _read_written(spark, f"{out}/partials", PARTIALS_SCHEMA).groupBy("carrier").agg(
         F.sum("n").alias("total_shipments"), F.sum("on_time_n").alias("on_time_shipments"),
         F.sum("delay_sum").alias("delay_sum"), F.sum("delay_n").alias("delay_n"),
         F.sum("cost_sum").alias("cost_sum"), F.sum("cost_n").alias("cost_n"))
