@@ -75,7 +75,7 @@ def build_automaton(grams: list[tuple[np.ndarray, np.ndarray]], least_context: f
 
     ``grams[k]`` holds the packed (k + 1)-grams, sorted, and their counts, one
     column for each model.  A context becomes a state if it was seen
-    ``least_context`` times.  Each arc keeps its count less ``discount``; what
+    ``least_context`` times and so was the context without its first byte.  Each arc keeps its count less ``discount``; what
     is left of a context's count goes to the failure arc, so that the next
     byte's probabilities sum to one in every state.
     """
@@ -84,8 +84,10 @@ def build_automaton(grams: list[tuple[np.ndarray, np.ndarray]], least_context: f
     classes[letters] = np.arange(len(letters))
     width, models = len(letters) + 1, grams[0][1].shape[1]
     names = [np.zeros(1, np.uint64)]
-    for keys, counts in grams[:-1]:
-        names.append(keys[counts.sum(axis=1) >= least_context])
+    for k, (keys, counts) in enumerate(grams[:-1]):
+        often = keys[counts.sum(axis=1) >= least_context]
+        tails = often & np.uint64((1 << (8 * k)) - 1)
+        names.append(often[np.isin(tails, names[-1])])
     first = np.concatenate([[0], np.cumsum([len(x) for x in names])])
     chance = np.zeros((models, first[-1], width), np.float32)
     target = np.zeros((first[-1], width), np.int32)

@@ -58,18 +58,30 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * union).select("low", "high"))
 
 
+def own_items(sets: DataFrame) -> DataFrame:
+    """How many items of each set are in no other set: (id, own), without sets that have none."""
+    return (sets.select("id", F.explode("items").alias("item"))
+            .groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+            .where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+
+
 def similar_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Group the sets that are linked by similarity: (id, component) for every linked set.
 
     ``sets`` has rows (id, items) with distinct items.  ``keys`` has rows (key,
     id, size, position): the set's size and, where keys are items in an order
-    common to all sets, the key's place in it, else 0.  Pairs whose sizes and
-    positions rule out the overlap are not compared.  ``component`` is the
+    common to all sets, the key's place in it, else 0.  Pairs are not compared if
+    their sizes, the positions or the items that only one set has rule out the
+    overlap; the last spares most copies that were changed too much to match
+    from being compared with a whole large group.  ``component`` is the
     smallest id of the group.
     """
-    rows = keys.withColumn("component", F.col("id"))
-    most_common = F.least("position", "pivot.position") + F.least(
-        F.col("size") - F.col("position"), F.col("pivot.size") - F.col("pivot.position"))
+    rows = (keys.join(own_items(sets), "id", "left")
+            .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+            .where(100 * F.col("common") >= percent * F.col("size"))
+            .select("key", "id", "size", "position", "common", F.col("id").alias("component")))
+    most_common = F.least("common", "pivot.common", F.least("position", "pivot.position") + F.least(
+        F.col("size") - F.col("position"), F.col("pivot.size") - F.col("pivot.position")))
     links = components = None
     pivots = FIRST_PIVOTS
     while True:
@@ -79,7 +91,7 @@ def similar_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if rows.isEmpty():
             break
         chosen = (rows.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                  .agg(F.min(F.struct("id", "size", "position", "component")).alias("pivot"))
+                  .agg(F.min(F.struct("id", "size", "position", "common", "component")).alias("pivot"))
                   .select("key", "pivot"))
         pairs = (rows.join(chosen, "key")
                  .where("component != pivot.component")
@@ -92,7 +104,7 @@ def similar_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rows = (rows.drop("component")
                 .join(chosen.select("key", F.col("pivot.id").alias("id")), ["key", "id"], "left_anti")
                 .join(components, "id", "left")
-                .select("key", "id", "size", "position", F.coalesce("component", "id").alias("component")))
+                .select("key", "id", "size", "position", "common", F.coalesce("component", "id").alias("component")))
         pivots *= MORE_PIVOTS
     if components is None:
         return keys.select("id", F.col("id").alias("component")).limit(0)
