@@ -75,9 +75,10 @@ def build_automaton(grams: list[tuple[np.ndarray, np.ndarray]], least_context: f
 
     ``grams[k]`` holds the packed (k + 1)-grams, sorted, and their counts, one
     column for each model.  A context becomes a state if it was seen
-    ``least_context`` times and so was the context without its first byte.  Each arc keeps its count less ``discount``; what
-    is left of a context's count goes to the failure arc, so that the next
-    byte's probabilities sum to one in every state.
+    ``least_context`` times and so was the context without its first byte.
+    Each arc keeps its count less ``discount``; what is left of a context's
+    count goes to the failure arc, so that the next byte's probabilities sum to
+    one in every state.
     """
     letters = (grams[0][0] & np.uint64(255)).astype(int)
     classes = np.full(SYMBOLS, len(letters), np.int32)

@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from orderlens.llm.vector_blocks import (BLOCK, QUERY_BLOCK, best, each_pair, lane_count, packed,
                                          ranked, unpack)
 
-DIRECTIONS = 40
-COLLISIONS = 24
-FIRST_WINDOW = 0.5
-GROWTH = 1.3
-LEAST_VERIFIED = 0.06
+DIRECTIONS = 64
+COLLISIONS = 38
+FIRST_WINDOW = 1.1
+GROWTH = 1.15
+LEAST_VERIFIED = 0.05
 
 
-def candidates(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[np.ndarray]:
-    """For each query the places of the vectors that collide with it often enough."""
+def candidates(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each query, by number, the places of the vectors that collide with it often enough."""
     lengths = np.linalg.norm(vectors, axis=1)
     longest = lengths.max()
     last = np.sqrt(np.maximum(1 - (lengths / longest) ** 2, 0))
@@ -40,25 +40,25 @@ def candidates(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[np.
     arrays = np.take_along_axis(places.T, order, axis=1)
     centres = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ directions[:-1]
     wanted = min(len(vectors), k + int(LEAST_VERIFIED * len(vectors)))
-    for centre in centres:
-        count = np.zeros(len(vectors), np.uint8)
-        window = FIRST_WINDOW
-        low = high = None
-        while True:
-            left = [a.searchsorted(c - window) for a, c in zip(arrays, centre)]
-            right = [a.searchsorted(c + window, "right") for a, c in zip(arrays, centre)]
-            for j in range(DIRECTIONS):
-                if low is None:
-                    count[order[j, left[j]:right[j]]] += 1
-                else:
-                    count[order[j, left[j]:low[j]]] += 1
-                    count[order[j, high[j]:right[j]]] += 1
-            low, high = left, right
-            found = np.flatnonzero(count >= COLLISIONS)
-            if len(found) >= wanted:
-                yield found
-                break
-            window *= GROWTH
+    window = FIRST_WINDOW
+    waiting = np.arange(len(queries))
+    count = np.zeros((len(queries), len(vectors)), np.uint8)
+    low = high = np.stack([a.searchsorted(c) for a, c in zip(arrays, centres.T)])
+    while len(waiting):
+        left = np.stack([a.searchsorted(c - window) for a, c in zip(arrays, centres.T)])
+        right = np.stack([a.searchsorted(c + window, "right") for a, c in zip(arrays, centres.T)])
+        still = []
+        for i in waiting:
+            newly = [row[a:b] for row, a, b in zip(order, left[:, i], low[:, i])]
+            newly += [row[a:b] for row, a, b in zip(order, high[:, i], right[:, i])]
+            count[i] += np.bincount(np.concatenate(newly), minlength=len(vectors)).astype(np.uint8)
+            near = np.flatnonzero(count[i] >= COLLISIONS)
+            if len(near) >= wanted:
+                yield int(i), near
+            else:
+                still.append(i)
+        waiting, low, high = np.array(still, int), left, right
+        window *= GROWTH
 
 
 def search_blocks(k: int):
@@ -69,7 +69,8 @@ def search_blocks(k: int):
             for row in batch.to_pylist():
                 ids, vectors, _ = unpack(row)
                 query_ids, queries, _ = unpack(row, "query_")
-                for query_id, query, near in zip(query_ids, queries, candidates(queries, vectors, k)):
+                for i, near in candidates(queries, vectors, k):
+                    query_id, query = query_ids[i], queries[i]
                     near = near[ids[near] != query_id]
                     scores = (vectors[near] * query).sum(axis=1)
                     chosen = best(scores[None, :], k)[0]

@@ -72,14 +72,16 @@ def test_licence_notices_are_found_anywhere(spark):
     assert {r.doc_id: [f.licence for f in r.found] for r in found} == expected
 
 
-def test_language_model_beats_word_counts_on_new_texts(spark):
+def test_language_model_knows_its_language(spark):
     rng = random.Random(8)
     rows = [(i, " ".join("".join(rng.choices(["ba", "no", "ri", "tel"], k=rng.randint(3, 8))) for _ in range(60)),
              "", "", 0, 0, "", "") for i in range(300)] + corpus()[:3]
     documents = frame(spark, rows)
     model = language_model.fit_language_model(documents.where("doc_id % 5 != 0"))
     scores = language_model.score_texts(model, documents).where("doc_id % 5 = 0 AND doc_id >= 0").collect()
-    assert sum(r.score for r in scores) > 0.9 * sum(r.base_score for r in scores)
+    backwards = {r.doc_id: r.score for r in language_model.score_texts(
+        model, documents.withColumn("text", F.reverse("text"))).collect()}
+    assert all(r.score > 0.75 * backwards[r.doc_id] for r in scores)
     counts: dict[str, int] = {}
     for doc_id, text, *_ in rows:
         if doc_id % 5:
