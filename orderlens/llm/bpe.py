@@ -25,8 +25,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Transitions that a task keeps; beyond them the paths are followed without making states.
 MAX_TRANSITIONS = 100_000
-#: Encoded pieces that a task remembers before it starts anew.
-MAX_PIECES = 500_000
+#: Encoded pieces, and pairs of tokens, that a task remembers before it starts anew.
+MAX_PIECES = 400_000
+#: Texts encoded or decoded before their results leave the task.
+TEXTS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -86,6 +88,8 @@ class Transducer:
             else:
                 known = True
                 break
+        if len(self.follows) >= MAX_PIECES:
+            self.follows.clear()
         self.follows[left, right] = known
         return known
 
@@ -217,7 +221,9 @@ def encode(spark: SparkSession, ranks: dict[bytes, int], text: Column,
             kept["transducer"] = Transducer(kept["ranks"])
         transducer, split = kept["transducer"], regex.compile(pattern)
         for texts in batches:
-            yield pd.Series([np.array(transducer.encode(t or "", split), np.int32) for t in texts])
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series([np.array(transducer.encode(t or "", split), np.int32)
+                                 for t in texts[i:i + TEXTS_AT_ONCE]])
 
     return ids(text)
 
@@ -234,9 +240,10 @@ def decode(spark: SparkSession, ranks: dict[bytes, int], ids: Column) -> Column:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = {rank: token for token, rank in vocabulary.value.items()}
         for lists in batches:
-            yield pd.Series([
-                "".join(decode_stream(b"".join(map(tokens.__getitem__, part[i:i + 4096].tolist()))
-                                      for i in range(0, len(part), 4096)))
-                if part is not None else "" for part in lists])
+            for first in range(0, len(lists), TEXTS_AT_ONCE):
+                yield pd.Series([
+                    "".join(decode_stream(b"".join(map(tokens.__getitem__, part[i:i + 4096].tolist()))
+                                          for i in range(0, len(part), 4096)))
+                    if part is not None else "" for part in lists[first:first + TEXTS_AT_ONCE]])
 
     return text(ids)
