@@ -6,9 +6,8 @@ distinct (order_id, needed columns) with a row count: re-sent copies collapse
 map-side, so even an order whose copies make up a large share of all rows
 arrives at the join as a single weighted row.  A measure over every
 (order row, shipment row) pair is then a sum weighted by the product of the
-two counts, which is exact.  Dimension tables are broadcast only after their
-row count has been checked against a bound; beyond it the join falls back to
-whatever Catalyst and AQE choose.
+two counts, which is exact.  Dimension tables carry no hints: Spark broadcasts
+them by their size in bytes.
 """
 
 from __future__ import annotations
@@ -18,32 +17,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import delivered
 
-# A dimension with at most this many rows is broadcast.  At full size the
-# largest dimension (customers) has tens of thousands of narrow rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_BOUND_CHECKS: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the bound is exceeded; in that case the DataFrame is returned
-    unchanged and Spark plans a shuffle join.  The outcome is remembered for
-    the same plan over the same input files, so a dimension read by many
-    queries in one session is counted once; new or replaced files change the
-    key and are counted again.
-    """
-    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
-    small = _BOUND_CHECKS.get(key)
-    if small is None:
-        small = dim.limit(max_rows + 1).count() <= max_rows
-        _BOUND_CHECKS[key] = small
-    return F.broadcast(dim) if small else dim
-
-
 PAIR_WEIGHT = "_pairs"
 
 

@@ -6,6 +6,9 @@ range-partitioned on the ordering key into balanced slices, each slice
 computes its own running sum, and a small table of per-slice totals supplies
 the offset each slice starts from.  Equal ordering keys always fall in the
 same slice, so ties stay together.
+
+The sliced rows are written once to the shared checkpoint folder.  Range bounds
+are sampled, so slicing anew for the totals could cut the rows elsewhere.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import scratch_path
+
 
 def running_sum(df: DataFrame, value: str, group: str, order: list[str],
                 out: str = "running_total", slices: int | None = None,
@@ -36,6 +41,9 @@ def running_sum(df: DataFrame, value: str, group: str, order: list[str],
     keys = [group, *order]
     sliced = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
               .withColumn("_slice", F.spark_partition_id()))
+    path = scratch_path(spark, "running-sum")
+    sliced.write.parquet(path)
+    sliced = spark.read.schema(sliced.schema).parquet(path)
 
     # Totals per (slice, group): one row per slice and group, tiny at any scale.
     totals = sliced.groupBy("_slice", group).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import delivered, exact, margin, nan_to_null, pct, ratio
-from orderlens.operators.joins import (PAIR_WEIGHT, bounded_broadcast, pairs_count, pairs_nonnull,
+from orderlens.operators.joins import (PAIR_WEIGHT, pairs_count, pairs_nonnull,
                                       pairs_sum)
 from orderlens.operators.versions import first_version
 from orderlens.sources.tables import Tables
@@ -124,7 +124,7 @@ def extract_supplier_scorecard(t: Tables) -> DataFrame:
                                            "shipment_cost").agg(F.count(F.lit(1)).alias(PAIR_WEIGHT))
     firsts = dedupe_orders_by_key(t).select("order_id", "supplier_id", "supplier_name",
                                              "supplier_country", "revenue")
-    roster = bounded_broadcast(t.suppliers.select(
+    roster = (t.suppliers.select(
         "supplier_id", F.col("lead_time_days").alias("contracted_lead_days"), "reliability_score",
         F.col("category").alias("supplier_category")))
     j = ships.join(firsts, "order_id", "left").join(roster, "supplier_id", "left")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_start
 from orderlens.functions.measures import delivered
-from orderlens.operators.joins import bounded_broadcast
 from orderlens.operators.versions import first_version
 from orderlens.session import shared_dir
 from orderlens.sources.tables import Tables
@@ -46,10 +45,10 @@ def shipment_features(t: Tables) -> DataFrame:
         "on_time")
     orders = first_version(t.orders.select("order_id", "loaded_at", "product_id", "supplier_id",
                                            "region", "segment", "quantity"))
-    roster = bounded_broadcast(t.suppliers.select(
+    roster = (t.suppliers.select(
         "supplier_id", "reliability_score", "lead_time_days",
         F.col("country").alias("supplier_country")))
-    catalog = bounded_broadcast(t.products.select("product_id", "category"))
+    catalog = (t.products.select("product_id", "category"))
     j = ships.join(orders.drop("loaded_at"), "order_id", "left") \
         .join(roster, "supplier_id", "left").join(catalog, "product_id", "left")
     return j.select(
@@ -114,18 +113,13 @@ def holdout_auc(t: Tables, scores: DataFrame) -> float:
     return float(evaluator.evaluate(joined))
 
 
-def demand_forecast(t: Tables, horizon: int = 3, history_before: str | None = None,
-                    damping: float = 0.5) -> DataFrame:
+def demand_forecast(t: Tables, horizon: int = 3, history_before: str | None = None) -> DataFrame:
     """Monthly delivered units per category for the ``horizon`` months after the history.
 
     Each category's level is its mean monthly units over the last twelve
-    months of history (months without orders count as zero).  The level is
-    carried forward with the year-over-year growth of all categories together
-    (last twelve months against the twelve before, clipped to [0.5, 2] and
-    damped by ``damping``), applied from the middle of the level's window.
-    The band is two standard deviations of the category's last twelve months.
-    Back-tests over the order history favoured this over per-category
-    seasonal indices, which two or three years of months make noisy.
+    months of history (months without orders count as zero), and that is its
+    forecast.  The band is two standard deviations of the same months.  On
+    held-out months neither yearly growth nor seasonal indices did better.
 
     ``history_before`` (an ISO date) limits the history to earlier order dates,
     which is how the forecast is checked against the months that followed.
@@ -147,25 +141,15 @@ def demand_forecast(t: Tables, horizon: int = 3, history_before: str | None = No
         .select("category", "month", F.coalesce("units", F.lit(0.0)).alias("units"),
                 F.months_between("last", "month").cast("int").alias("age"))
     recent = F.col("age") < 12
-    previous = (F.col("age") >= 12) & (F.col("age") < 24)
     per_cat = grid.groupBy("category").agg(
         F.avg(F.when(recent, F.col("units"))).alias("level"),
         F.stddev_samp(F.when(recent, F.col("units"))).alias("sigma"),
         F.count(F.lit(1)).alias("history_months"))
-    growth = grid.agg(
-        F.sum(F.when(recent, F.col("units"))).alias("recent_units"),
-        F.sum(F.when(previous, F.col("units"))).alias("previous_units"),
-        F.count_distinct(F.when(previous, F.col("month"))).alias("previous_months"))
-    raw = F.when((F.col("previous_months") == 12) & (F.col("previous_units") > 0),
-                 F.col("recent_units") / F.col("previous_units")).otherwise(F.lit(1.0))
-    growth = growth.select(
-        (F.lit(1.0) + F.lit(damping) * (F.least(F.greatest(raw, F.lit(0.5)), F.lit(2.0)) - 1))
-        .alias("yearly_growth"))
     ahead = span.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last") \
         .select("step", F.add_months("last", F.col("step")).alias("month"))
-    # Categories x horizon months, with one-row growth: all small.
-    out = per_cat.crossJoin(growth).crossJoin(ahead)
-    point = F.col("level") * F.pow(F.col("yearly_growth"), (F.lit(5.5) + F.col("step")) / 12)
+    # Categories x horizon months: both small.
+    out = per_cat.crossJoin(ahead)
+    point = F.col("level")
     band = F.lit(2.0) * F.coalesce("sigma", F.lit(0.0))
     return out.select(
         F.when(F.col("category") != F.lit(_NO_CATEGORY), F.col("category")).alias("category"),
@@ -174,6 +158,5 @@ def demand_forecast(t: Tables, horizon: int = 3, history_before: str | None = No
         F.round(F.greatest(F.lit(0.0), point - band), 1).alias("lower_units"),
         F.round(point + band, 1).alias("upper_units"),
         F.round("level", 1).alias("level_units"),
-        F.round("yearly_growth", 4).alias("yearly_growth"),
         "history_months",
     ).orderBy(F.col("category").asc_nulls_last(), "month")

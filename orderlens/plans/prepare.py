@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import nan_to_null
-from orderlens.operators.joins import bounded_broadcast
 from orderlens.operators.versions import first_version
 from orderlens.sources.tables import Tables
 
@@ -45,11 +44,11 @@ FROM order_records
 
 
 def _dimension_lookups(t: Tables):
-    customers = bounded_broadcast(t.customers.select(
+    customers = (t.customers.select(
         "customer_id", F.col("customer_name").alias("c_customer_name"),
         F.col("segment").alias("c_segment"), F.col("region").alias("c_region"),
         F.col("city").alias("c_city")))
-    products = bounded_broadcast(t.products.select(
+    products = (t.products.select(
         "product_id", F.col("product_name").alias("p_product_name"),
         F.col("category").alias("p_category"), F.col("sub_category").alias("p_sub_category"),
         F.col("supplier_id").alias("p_supplier_id")))
@@ -57,7 +56,7 @@ def _dimension_lookups(t: Tables):
         F.col("supplier_id").alias("r_supplier_id"),
         F.col("supplier_name").alias("r_supplier_name"),
         F.col("country").alias("r_supplier_country"))
-    return customers, products, bounded_broadcast(suppliers)
+    return customers, products, suppliers
 
 
 def denormalize_orders(t: Tables) -> DataFrame:
@@ -94,7 +93,7 @@ def attribute_drift_audit(t: Tables) -> DataFrame:
     differing attribute becomes one row (a stack, not a self-join).
     """
     customers, products, _ = _dimension_lookups(t)
-    suppliers = bounded_broadcast(t.suppliers.select(
+    suppliers = (t.suppliers.select(
         "supplier_id", F.col("supplier_name").alias("r_supplier_name"),
         F.col("country").alias("r_supplier_country")))
     o = t.orders.select("order_id", "loaded_at", "customer_id", "product_id", "supplier_id",
@@ -191,7 +190,7 @@ def derive_shipment_outcomes(t: Tables) -> DataFrame:
     """
     first = first_version(t.orders.select("order_id", "loaded_at", "status", "supplier_id")) \
         .select("order_id", F.struct("status", "supplier_id").alias("o"))
-    roster = bounded_broadcast(t.suppliers.select("supplier_id", "lead_time_days"))
+    roster = (t.suppliers.select("supplier_id", "lead_time_days"))
     s = t.shipments.select("shipment_id", "order_id", "ship_date", "estimated_delivery",
                            "actual_delivery", "on_time", "delay_days")
     j = s.join(first, "order_id", "left") \

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import (delivered, margin, money, nan_to_null, pct, profit_of,
                                           ratio)
-from orderlens.operators.joins import (bounded_broadcast, pairs_count, pairs_count_if,
+from orderlens.operators.joins import (pairs_count, pairs_count_if,
                                       pairs_nonnull, pairs_sum, weighted_delivered_pairs)
 from orderlens.sources.tables import Tables
 
@@ -83,7 +83,7 @@ def product_sales(orders: DataFrame) -> DataFrame:
 
 
 def product_performance(t: Tables) -> DataFrame:
-    catalog = bounded_broadcast(t.products.select("product_id", "unit_cost", "unit_price"))
+    catalog = (t.products.select("product_id", "unit_cost", "unit_price"))
     p = product_sales(t.orders).join(catalog, "product_id")
     return p.select(
         "product_id", "product_name", "category", "sub_category",
@@ -133,7 +133,7 @@ def supplier_shipment_sums(t: Tables) -> DataFrame:
 
 
 def supplier_scorecard_view(t: Tables) -> DataFrame:
-    roster = bounded_broadcast(t.suppliers)
+    roster = t.suppliers
     s = supplier_shipment_sums(t).join(roster, "supplier_id")
     return s.select(
         "supplier_id", "supplier_name",

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import bounded_broadcast
 from orderlens.sources.tables import Tables
 
 SHIPMENT_CSV_COLUMNS = ["shipment_id", "order_id", "carrier", "ship_date", "estimated_delivery",
@@ -50,9 +49,7 @@ def parse_shipment_lines(lines: DataFrame) -> DataFrame:
     headers = lines.filter(F.col("line_number") == 1).select(
         "file_name",
         F.transform(csv_fields(F.col("line")), lambda h: F.lower(F.trim(h))).alias("header"))
-    # One header per file: the header table grows with the number of files,
-    # not lines, and is broadcast only below a checked row bound.
-    data = lines.filter(F.col("line_number") > 1).join(bounded_broadcast(headers), "file_name", "left")
+    data = lines.filter(F.col("line_number") > 1).join(headers, "file_name", "left")
     # The split runs once per line: as the single element of a generator, the
     # fields become a column of their own, so a later filter on the reason is
     # not rewritten into many copies of the split expression.
@@ -79,6 +76,9 @@ def parse_shipment_lines(lines: DataFrame) -> DataFrame:
 
     delay_num = F.when(v("delay_days").rlike(_NUMBER), v("delay_days").try_cast("double"))
     fractional_delay = delay_num.isNotNull() & (delay_num != F.floor(delay_num))
+    cost = v("shipment_cost")
+    too_large = (delay_num.isNotNull() & delay_num.try_cast("int").isNull()) | (
+        cost.rlike(_NUMBER) & cost.try_cast("decimal(18,2)").isNull())
     on_time_text = F.lower(v("on_time"))
     bad_on_time = v("on_time").isNotNull() & (v("on_time") != "") & ~on_time_text.isin(_BOOLEAN_TEXT)
 
@@ -93,6 +93,7 @@ def parse_shipment_lines(lines: DataFrame) -> DataFrame:
               F.lit("invalid date"))
         .when(not_number("shipment_cost") | not_number("delay_days"), F.lit("invalid number"))
         .when(fractional_delay, F.lit("fractional delay_days"))
+        .when(too_large, F.lit("number out of range"))
         .when(bad_on_time, F.lit("invalid on_time"))
     )
 
@@ -107,7 +108,7 @@ def parse_shipment_lines(lines: DataFrame) -> DataFrame:
         **{d: F.try_to_date(_blank_to_null(v(d)), "yyyy-MM-dd") for d in DATE_COLUMNS},
         "on_time": F.when(on_time_text.isin("true", "yes"), F.lit(True))
                     .when(on_time_text.isin("false", "no"), F.lit(False)),
-        "delay_days": nullable("delay_days").try_cast("double").cast("int"),
+        "delay_days": nullable("delay_days").try_cast("double").try_cast("int"),
         "shipment_cost": nullable("shipment_cost").try_cast("decimal(18,2)"),
     }
     return data.select("file_name", "line_number", "line", reason.alias("reason"),

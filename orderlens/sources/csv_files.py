@@ -9,11 +9,13 @@ an integral column accepts a whole number written with a decimal point.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 TRUE_FALSE = ["True", "False"]
 
@@ -37,11 +39,26 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With a schema, columns are bound by header name (case-insensitive) and
     cast to the declared types; a declared column missing from the header
-    reads as null.  Without one, Spark infers the types.
+    reads as null.  Files of one folder may order their columns differently;
+    each is read by its own header.  Without a schema, Spark infers the types.
     """
     if schema is None:
         return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    scans = [_bind(spark.read.options(**READ_OPTIONS).csv(files), schema)
+             for files in _files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, in groups that have the same first line."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    headers = (lines.where("file_block_start = 0").withColumn("number", F.monotonically_increasing_id())
+               .groupBy("file_path").agg(F.min_by("value", "number").alias("header")))
+    return [row.files for row in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()]
+
+
+def _bind(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select and cast the schema's columns by name."""
     present = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:

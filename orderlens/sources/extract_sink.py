@@ -20,12 +20,12 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyy
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> int:
+def write_csv_extract(df: DataFrame, path: str, single_file: bool = True) -> int:
     """Write ``df`` as headed CSV at ``path`` (replacing it); returns the rows written."""
     out = df
     if single_file:
-        # Extracts are aggregates, so one output file is a small write.
-        out = out.coalesce(1)
+        # Extracts are aggregates, so one file with one header is a small write.
+        out = out.repartition(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     # Extracts are aggregates: counting the written rows reads a small file.
     return read_csv_extract(df.sparkSession, path, df).count()
@@ -33,10 +33,10 @@ def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> in
 
 def read_csv_extract(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read an extract folder back with the extract's own schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(like.schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(like.schema).csv(path)
 
 
-def bi_extract_refresh(t: Tables, out_root: str, single_file: bool = False) -> DataFrame:
+def bi_extract_refresh(t: Tables, out_root: str, single_file: bool = True) -> DataFrame:
     """Write the five extracts under ``out_root``; one row per extract with its row count."""
     spark = t.orders.sparkSession
     written = []

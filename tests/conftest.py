@@ -1,23 +1,15 @@
-"""Shared fixtures: one local Spark session, the test data folders and a DuckDB
-connection with the landed tables registered as views."""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from landed import data_root
 from orderlens.session import build_session
 
-TABLES = ("supplier_roster", "product_catalog", "customer_accounts", "order_records",
-          "shipment_records", "inbound_csv_lines")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,12 +34,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import compare_with_sql
-from conftest import duck_for
+from landed import duck_for
 from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
                              workbook)
 from orderlens.sources import orders_current
@@ -99,7 +99,7 @@ SIZES = ["sf0.001", "odd", "sf0.01"]
 def landed(spark):
     import os
 
-    from conftest import data_root
+    from landed import data_root
     cache = {}
 
     def get(size):

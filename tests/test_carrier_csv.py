@@ -11,7 +11,7 @@ import re
 import duckdb
 import pytest
 
-from conftest import data_root
+from landed import data_root
 from orderlens.sources import carrier_csv as C
 from orderlens.sources.tables import INBOUND_CSV_LINES, Tables
 
@@ -130,3 +130,14 @@ def test_dirty_lines(spark):
                        7: "empty order_id", 8: "invalid date", 9: "invalid number",
                        10: "fractional delay_days", 11: "invalid on_time"}
     assert bad[(f, 8)]["line"] == rows[7][2]
+
+
+def test_numbers_out_of_range_are_rejected(spark):
+    # Made-up lines with a delay and a cost that are too large for their columns.
+    header = ",".join(C.SHIPMENT_CSV_COLUMNS)
+    good = {c: "" for c in C.SHIPMENT_CSV_COLUMNS} | {"shipment_id": "SHX1", "order_id": "ORD1"}
+    lines = [good | {"delay_days": "99999999999"}, good | {"shipment_cost": "9" * 20}, good | {"delay_days": "3"}]
+    rows = [("f.csv", 1, header)] + [("f.csv", n, ",".join(x.values())) for n, x in enumerate(lines, 2)]
+    got, rejected = _run(_lines_table(spark, rows))
+    assert set(got) == {("f.csv", 4)}
+    assert {r.reason for r in rejected.values()} == {"number out of range"}

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed import data_root
 from orderlens.session import scratch_path
 from orderlens.sources import warehouse
 from orderlens.sources.csv_files import csv_scan, infer_boolean_columns, sql_query
@@ -70,3 +70,22 @@ def test_load_from_csv_sources(spark):
     upper = sql_query(spark, "SELECT count(*) AS N FROM orderlens_csv_load.orders")
     assert upper.columns == ["n"] and upper.first()[0] == t.orders.count()
     assert loaded.filter(F.col("loaded_at").isNull()).count() == 0
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files with different column orders and a line break in a quoted name.
+    from pyspark.sql import types as T
+    (tmp_path / "a.csv").write_text('supplier_id,supplier_name\nS1,"Alder\nand Sons"\n')
+    (tmp_path / "b.csv").write_text("supplier_name,supplier_id\nBirch,S2\n")
+    schema = T.StructType([T.StructField("supplier_id", T.StringType()), T.StructField("supplier_name", T.StringType())])
+    found = {tuple(r) for r in csv_scan(spark, str(tmp_path), schema).collect()}
+    assert found == {("S1", "Alder\nand Sons"), ("S2", "Birch")}
+
+
+def test_extract_has_one_header_and_counts_rows_with_line_breaks(spark, tmp_path):
+    from orderlens.sources.extract_sink import read_csv_extract, write_csv_extract
+    rows = spark.createDataFrame([("one\ntwo", 1), ("three", 2)], "name string, n int").repartition(4)
+    path = str(tmp_path / "extract")
+    assert write_csv_extract(rows, path) == 2
+    assert _rows(read_csv_extract(spark, path, rows)) == _rows(rows)
+    assert len(list((tmp_path / "extract").glob("*.csv"))) == 1

@@ -188,7 +188,7 @@ def test_derived_outcomes_agree_with_landed_shipments(spark):
     reproduce the stored ones wherever the supplier's lead time is known."""
     import os
 
-    from conftest import data_root
+    from landed import data_root
     from orderlens.plans import prepare
     from orderlens.sources.tables import read_tables
     t = read_tables(spark, os.path.join(data_root(), "sf0.01"))

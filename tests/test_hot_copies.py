@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare_with_sql
-from conftest import data_root, duck_for
+from landed import data_root, duck_for
 from orderlens.plans import analysis, dashboard, extracts, report, views
 from orderlens.session import scratch_path
 from orderlens.sources.tables import read_tables

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from landed import data_root
 from orderlens import jobs
 
 
@@ -55,7 +55,7 @@ def test_year_filter_reaches_the_scan(spark, folder):
 def test_running_total_has_no_single_partition_window(spark, folder):
     text = plan_text(jobs.running_revenue_ytd(spark, folder))
     assert "SinglePartition" not in text
-    assert "rangepartitioning" in text
+    assert "hashpartitioning(_slice" in text
 
 
 def test_results_do_not_depend_on_partitioning(spark, folder):
@@ -67,17 +67,3 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     a = sorted(views.supplier_scorecard_view(t).collect())
     b = sorted(views.supplier_scorecard_view(shuffled).collect())
     assert a == b
-
-
-def test_broadcast_only_within_the_bound(spark):
-    from orderlens.operators.joins import bounded_broadcast
-    small = spark.range(3).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = plan_text(big.join(bounded_broadcast(small, max_rows=10), "k"))
-    assert "BroadcastHashJoin" in hinted
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plain = plan_text(big.join(bounded_broadcast(small, max_rows=2), "k"))
-        assert "BroadcastHashJoin" not in plain
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_root
+from landed import data_root
 from orderlens.plans import models, sketches
 from orderlens.sources.tables import read_tables
 
@@ -84,8 +84,8 @@ def test_forecast_covers_every_category(spark):
     assert all(r.lower_units <= r.forecast_units <= r.upper_units for r in f)
 
 
-@pytest.mark.parametrize("cutoff", ["2024-04-01", "2024-07-01"])
-def test_forecast_beats_last_year_mean_on_held_out_months(spark, cutoff):
+@pytest.mark.parametrize("cutoff", ["2024-04-01", "2024-07-01", "2024-10-01"])
+def test_forecast_is_no_worse_than_last_year_mean_on_held_out_months(spark, cutoff):
     """Fit on history before the cutoff; compare with the three months after it."""
     import datetime as dt
 
@@ -104,4 +104,4 @@ def test_forecast_beats_last_year_mean_on_held_out_months(spark, cutoff):
     base = sum(abs(naive.get(r.category, 0.0) - actual.get((r.category, r.month), 0.0)) for r in f)
     total = sum(actual.get((r.category, r.month), 0.0) for r in f)
     assert err / total < 0.2
-    assert err <= base * 1.05
+    assert err <= base + 0.05 * len(f)  # forecasts are rounded to one place

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import rows_of
-from conftest import data_root, duck_for
+from landed import data_root, duck_for
 from orderlens.plans import report
 from orderlens.sources.tables import read_tables
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed import data_root
 from orderlens.operators.versions import latest_version
 from orderlens.plans import extracts
 from orderlens.session import scratch_path
