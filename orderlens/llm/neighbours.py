@@ -23,7 +23,7 @@ from orderlens.llm.vector_blocks import (BLOCK, QUERY_BLOCK, best, each_pair, la
                                          ranked, unpack)
 
 DIRECTIONS = 64
-COLLISIONS = 38
+COLLISIONS = 36
 FIRST_WINDOW = 1.1
 GROWTH = 1.15
 LEAST_VERIFIED = 0.05
