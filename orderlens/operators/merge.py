@@ -9,10 +9,9 @@ already holds it, so a merge never has to delete a row from another partition.
 
 The merge is idempotent and order-free when the chooser is (the latest
 version wins, or rows sharing a key are identical copies): re-applying a
-batch, or applying batches in any order, yields the same rows.  The merged
-rows are checkpointed to the shared checkpoint folder before the touched
-partitions are overwritten, so the write never reads the files it replaces,
-and a failed run is repaired by running it again.
+batch, or applying batches in any order, yields the same rows.  The touched
+partitions are replaced in one step at the end, so a merge that fails leaves
+the table as it was and is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -21,21 +20,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from orderlens.session import shared_dir
+from orderlens.operators.switched_table import read_partitions, replace_partitions
 
 Chooser = Callable[[DataFrame], DataFrame]
 PART = "landing_month"
 
 
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, arrival: str,
                choose: Chooser) -> None:
     """Merge ``batch`` into the current-state table at ``path``.
@@ -43,36 +35,23 @@ def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, arriv
     ``arrival`` is the landing timestamp column; ``choose`` reduces rows that
     share a key to one row and must keep every column it is given.
     """
-    shared_dir(spark)
-    columns = batch.columns
+    batch = batch.persist()
     first_month = batch.groupBy(key).agg(
-        F.date_format(F.min(arrival), "yyyy-MM").alias("_new_part"))
-    current = _read_existing(spark, path)
-
-    if current is None:
-        routed = batch.join(first_month, key).withColumnRenamed("_new_part", PART)
-        merged = choose(routed)
-    else:
-        current = current.select(*columns, PART)
-        # Where each incoming key already lives (reads two columns of the table).
-        placed = current.select(key, F.col(PART).alias("_old_part")) \
-            .join(first_month.select(key), key, "left_semi")
-        route = first_month.join(placed, key, "left").select(
-            key, F.coalesce("_old_part", "_new_part").alias(PART))
-        routed = batch.join(route, key)
-        touched = routed.select(PART).distinct()
-        # The touched list holds at most one row per table partition; as a
-        # broadcast it lets Spark prune the partitions it scans.
-        kept = current.join(F.broadcast(touched), PART, "left_semi")
-        merged = choose(kept.unionByName(routed.select(*columns, PART)))
-
-    staged = merged.select(*columns, PART).checkpoint(eager=True)
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART)
-     .parquet(path))
-
-
-def read_current(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+        F.coalesce(F.date_format(F.min(arrival), "yyyy-MM"), F.lit("none")).alias("new_part"))
+    # Where each incoming key already lives (reads two columns of the table).
+    placed = read_partitions(spark, path, batch.schema, PART).select(key, PART) \
+        .join(first_month.select(key), key, "left_semi")
+    route = first_month.join(placed, key, "left") \
+        .select(key, F.coalesce(PART, "new_part").alias(PART)).persist()
+    # At most one row per partition of the table.
+    touched = [row[0] for row in route.select(PART).distinct().collect()]
+    kept = read_partitions(spark, path, batch.schema, PART, only=touched)
+    merged = choose(kept.unionByName(batch.join(route, key)))
+    replace_partitions(merged, path, PART, touched)
+    route.unpersist()
+    batch.unpersist()
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The current-state table without its partition column."""
-    return spark.read.parquet(path).select(*columns)
+    return read_partitions(spark, path, schema, PART).drop(PART)

@@ -35,8 +35,3 @@ def latest_version(df: DataFrame, key: str = "order_id", by: str = "loaded_at")
 def first_version(df: DataFrame, key: str = "order_id", by: str = "loaded_at") -> DataFrame:
     """One row per key: the version with the smallest ``by``."""
     return _pick(df, key, by, latest=False)
-
-
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key where rows sharing a key are exact copies."""
-    return df.dropDuplicates([key])

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.merge import merge_into, read_current
-from orderlens.operators.versions import distinct_by_key, latest_version
+from orderlens.operators.versions import latest_version
 from orderlens.session import scratch_path
-from orderlens.sources.tables import ORDER_RECORDS, SHIPMENT_RECORDS, Tables
+from orderlens.sources.tables import ORDER_RECORDS, Tables
 
 ORDER_COLUMNS = ORDER_RECORDS.names
-SHIPMENT_COLUMNS = SHIPMENT_RECORDS.names
 
 
 def upsert_orders(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -25,18 +24,8 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, path: str) -> None:
                lambda df: latest_version(df, "order_id", "loaded_at"))
 
 
-def upsert_shipments(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge landed shipment rows into a table holding each shipment once."""
-    merge_into(spark, batch.select(*SHIPMENT_COLUMNS), path, "shipment_id", "loaded_at",
-               lambda df: distinct_by_key(df, "shipment_id"))
-
-
 def current_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_current(spark, path, ORDER_COLUMNS)
-
-
-def current_shipments(spark: SparkSession, path: str) -> DataFrame:
-    return read_current(spark, path, SHIPMENT_COLUMNS)
+    return read_current(spark, path, ORDER_RECORDS)
 
 
 def order_upsert_merge(t: Tables, path: str | None = None) -> DataFrame:

@@ -21,11 +21,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.calendar import month_label, month_start
 from orderlens.functions.measures import DELIVERED, margin, money, nan_to_null, pct, ratio
+from orderlens.operators.switched_table import read_partitions, replace_partitions
 from orderlens.sources.orders_current import upsert_orders
 from orderlens.sources.tables import ORDER_RECORDS, SHIPMENT_RECORDS
 
@@ -122,7 +124,8 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoi
     ``out``/orders keeps each (month, order_id) pair once, written by the
     batch that first brought it, and a batch only looks up its own pairs
     among the earlier ones of the months it touches (one narrow column).
-    The monthly result is the sum of the batch sums and the number of pairs.
+    At its end a batch replaces the rows of the months it touched in the result
+    table ``out``/result, which :func:`monthly_revenue_result` reads.
     """
     sums_path, pairs_path = f"{out}/sums", f"{out}/orders"
 
@@ -142,6 +145,10 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoi
         fresh = pairs.join(earlier.select("month_key", "order_id"), ["month_key", "order_id"],
                            "left_anti").withColumn("batch_id", F.lit(batch_id))
         _write_partitions(fresh, pairs_path, "month_key", "batch_id")
+        # One row per month of the batch.
+        months = [r[0] for r in _read_written(spark, sums_path, MONTHLY_SUMS_SCHEMA)
+                  .filter(F.col("batch_id") == batch_id).select("month_key").distinct().collect()]
+        replace_partitions(_monthly_figures(spark, out, months), f"{out}/result", "month_key", months)
 
     stream = landing_stream(spark, landing, ORDER_RECORDS, max_files)
     return run_available(stream, on_batch, checkpoint)
@@ -163,20 +170,31 @@ DAILY_SUMS_SCHEMA = ("order_date date, rev decimal(28,2), refused_rows bigint, "
 DAILY_ORDERS_SCHEMA = "order_date date, order_id string, month_key string, batch_id int"
 
 
-def monthly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
-    sums = _read_written(spark, f"{out}/sums", MONTHLY_SUMS_SCHEMA).groupBy("month_key").agg(
+MONTHLY_RESULT = (T.StructType().add("month", "date").add("year", "integer").add("month_num", "integer")
+                  .add("month_label", "string").add("orders", "long").add("revenue", "double")
+                  .add("cogs", "double").add("gross_profit", "double").add("margin_pct", "double"))
+
+
+def _monthly_figures(spark: SparkSession, out: str, months: list[str]) -> DataFrame:
+    """The result rows of the given months, from everything counted so far."""
+    wanted = F.col("month_key").isin(months)
+    sums = _read_written(spark, f"{out}/sums", MONTHLY_SUMS_SCHEMA).filter(wanted).groupBy("month_key").agg(
         F.first("month", ignorenulls=True).alias("month"), F.sum("rev").alias("rev"),
         F.sum("cogs_sum").alias("cogs_sum"), F.sum("profit").alias("profit"))
-    orders = _read_written(spark, f"{out}/orders", MONTHLY_ORDERS_SCHEMA).groupBy("month_key") \
-        .agg(F.count(F.lit(1)).alias("orders"))
-    m = sums.join(orders, "month_key", "left")
-    return m.select(
+    orders = _read_written(spark, f"{out}/orders", MONTHLY_ORDERS_SCHEMA).filter(wanted) \
+        .groupBy("month_key").agg(F.count(F.lit(1)).alias("orders"))
+    return sums.join(orders, "month_key", "left").select(
         "month", F.year("month").alias("year"), F.month("month").alias("month_num"),
         month_label("month").alias("month_label"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         money("rev").alias("revenue"), money("cogs_sum").alias("cogs"),
-        money("profit").alias("gross_profit"), margin("profit", "rev").alias("margin_pct"),
-    ).orderBy(F.col("month").asc_nulls_last())
+        money("profit").alias("gross_profit"), margin("profit", "rev").alias("margin_pct"), "month_key")
+
+
+def monthly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
+    """The monthly result table as the last finished batch left it."""
+    return read_partitions(spark, f"{out}/result", MONTHLY_RESULT, "month_key").drop("month_key") \
+        .orderBy(F.col("month").asc_nulls_last())
 
 
 def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -186,20 +204,27 @@ def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint
 
     A row is accepted when it lands before the start of the day
     ``allowed_lateness_days + 1`` days after its order date; the rule depends
-    only on the row, so results do not depend on batch sizes or stops.  A day
-    is final once the feed has landed rows past its bound.
+    only on the row, so results do not depend on batch sizes or stops.
 
     As in the monthly stream, each batch writes its own per-day sums and the
-    (day, order_id) pairs of accepted rows not seen in earlier batches.
+    (day, order_id) pairs of accepted rows not seen in earlier batches.  Once
+    the feed has landed rows past a day's bound, the day is closed: its revenue
+    and orders are written to ``out``/closed for good, its pairs are not read
+    again, and only its count of refused rows can still grow.  Rows must arrive
+    in landing order from batch to batch (within a batch any order will do), so
+    files that landed together belong into one batch.
     """
-    sums_path, pairs_path = f"{out}/sums", f"{out}/orders"
+    sums_path, pairs_path, closed_path = f"{out}/sums", f"{out}/orders", f"{out}/closed"
     bound_days = allowed_lateness_days + 1
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         closes = F.date_add("order_date", bound_days).cast("timestamp_ntz")
+        before = _read_written(spark, sums_path, DAILY_SUMS_SCHEMA).filter(F.col("batch_id") < batch_id)
+        landed_before = F.lit(before.agg(F.max("last_landed")).first()[0]).cast("timestamp_ntz")
+        still_open = F.coalesce(closes > landed_before, F.lit(True))
         rows = batch.filter(F.col("status") == F.lit(DELIVERED)).select(
             "order_date", "order_id", "revenue", "loaded_at",
-            F.coalesce(F.col("loaded_at") < closes, F.lit(False)).alias("accepted"),
+            F.coalesce((F.col("loaded_at") < closes) & still_open, F.lit(False)).alias("accepted"),
             _month_key("order_date").alias("month_key"))
         sums = rows.groupBy("month_key", "order_date").agg(
             F.sum(F.when(F.col("accepted"), F.col("revenue"))).alias("rev"),
@@ -208,35 +233,52 @@ def daily_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoint
         _write_partitions(sums, sums_path, "month_key", "batch_id")
         pairs = rows.filter(F.col("accepted")).select("month_key", "order_date", "order_id").distinct()
         earlier = _read_or_empty(spark, pairs_path, pairs.withColumn("batch_id", F.lit(batch_id))) \
-            .filter(F.col("batch_id") < batch_id) \
+            .filter((F.col("batch_id") < batch_id) & still_open) \
             .join(_touched(rows, "month_key"), "month_key", "left_semi")
         fresh = pairs.join(earlier.select("month_key", "order_date", "order_id"),
                            ["month_key", "order_date", "order_id"], "left_anti") \
             .withColumn("batch_id", F.lit(batch_id))
         _write_partitions(fresh, pairs_path, "month_key", "batch_id")
+        landed = _read_written(spark, sums_path, DAILY_SUMS_SCHEMA).agg(F.max("last_landed")).first()[0]
+        closing = _daily_figures(spark, out, still_open & (closes <= F.lit(landed).cast("timestamp_ntz")))
+        _write_partitions(closing.drop("refused_rows").withColumn("batch_id", F.lit(batch_id)),
+                          closed_path, "batch_id")
 
     stream = landing_stream(spark, landing, ORDER_RECORDS, max_files)
     return run_available(stream, on_batch, checkpoint)
 
 
-def daily_revenue_result(spark: SparkSession, out: str, allowed_lateness_days: int = 30,
-                         with_status: bool = False) -> DataFrame:
-    sums = _read_written(spark, f"{out}/sums", DAILY_SUMS_SCHEMA)
-    days = sums.groupBy("month_key", "order_date").agg(
-        F.sum("rev").alias("rev"), F.sum("refused_rows").alias("refused_rows"))
-    orders = _read_written(spark, f"{out}/orders", DAILY_ORDERS_SCHEMA) \
-        .groupBy("month_key", "order_date") \
-        .agg(F.count(F.lit(1)).alias("orders"))
-    d = days.join(orders, ["month_key", "order_date"], "left")
-    cols = ["order_date", money("rev").alias("revenue"),
-            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-            F.col("refused_rows").cast("bigint").alias("refused_rows")]
-    if with_status:
-        landed_until = sums.agg(F.max("last_landed").alias("wm"))
-        closes = F.date_add("order_date", allowed_lateness_days + 1).cast("timestamp_ntz")
-        d = d.crossJoin(landed_until).withColumn("final", F.col("wm") >= closes)
-        cols.append("final")
-    return d.select(*cols).orderBy(F.col("order_date").asc_nulls_last())
+DAILY_CLOSED_SCHEMA = "order_date date, revenue double, orders bigint, batch_id int"
+
+
+def _daily_figures(spark: SparkSession, out: str, days: F.Column) -> DataFrame:
+    """Revenue, orders and refused rows of the days that meet a condition, from the batches' sums."""
+    sums = _read_written(spark, f"{out}/sums", DAILY_SUMS_SCHEMA).filter(days).groupBy("month_key", "order_date") \
+        .agg(F.sum("rev").alias("rev"), F.sum("refused_rows").alias("refused_rows"))
+    orders = _read_written(spark, f"{out}/orders", DAILY_ORDERS_SCHEMA).filter(days) \
+        .groupBy("month_key", "order_date").agg(F.count(F.lit(1)).alias("orders"))
+    return sums.join(orders, ["month_key", "order_date"], "left").select(
+        "order_date", money("rev").alias("revenue"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.col("refused_rows").cast("bigint").alias("refused_rows"))
+
+
+def closed_days(spark: SparkSession, out: str) -> DataFrame:
+    """The final revenue and orders of every closed day."""
+    return _read_written(spark, f"{out}/closed", DAILY_CLOSED_SCHEMA).drop("batch_id")
+
+
+def daily_revenue_result(spark: SparkSession, out: str) -> DataFrame:
+    """One row per day: closed days as they were closed, the others as they stand."""
+    closed = closed_days(spark, out)
+    last = closed.agg(F.max("order_date")).first()[0]
+    is_open = F.lit(True) if last is None else F.coalesce(F.col("order_date") > F.lit(last), F.lit(True))
+    refused = _read_written(spark, f"{out}/sums", DAILY_SUMS_SCHEMA).filter(~is_open) \
+        .groupBy("order_date").agg(F.sum("refused_rows").cast("bigint").alias("refused_rows"))
+    # A day whose first rows came after its bound has refused rows only.
+    late = refused.join(closed, "order_date", "left").select(
+        "order_date", "revenue", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "refused_rows")
+    return late.unionByName(_daily_figures(spark, out, is_open)).orderBy(F.col("order_date").asc_nulls_last())
 
 
 def carrier_performance_stream(spark: SparkSession, order_landing: str, shipment_landing: str,

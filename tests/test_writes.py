@@ -115,3 +115,22 @@ def test_dashboard_refresh_round_trip(spark):
         want = build(t)
         assert written[name] == want.count()
         assert _rows(back.select(*want.columns)) == _rows(want), name
+
+
+def test_merge_that_dies_before_its_last_step_loses_nothing(spark, odd_tables, monkeypatch):
+    from orderlens.operators import switched_table
+    half = F.crc32("order_id") % 2 == 0
+    path = scratch_path(spark, "merge-crash")
+    orders_current.upsert_orders(spark, odd_tables.orders.filter(half), path)
+    before = _rows(orders_current.current_orders(spark, path))
+
+    def die(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(switched_table, "switch", die)
+        with pytest.raises(OSError):
+            orders_current.upsert_orders(spark, odd_tables.orders, path)
+    assert _rows(orders_current.current_orders(spark, path)) == before
+    orders_current.upsert_orders(spark, odd_tables.orders, path)
+    assert _rows(orders_current.current_orders(spark, path)) == _rows(latest_version(odd_tables.orders))
