@@ -11,21 +11,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import (analysis, audits, dashboard, extracts, models, prepare, report,
-                             sketches, views, workbook)
+from orderlens.plans import (analysis, audits, dashboard, extracts, history, models, prepare,
+                             report, sketches, views, workbook)
 from orderlens.session import scratch_path
-from orderlens.sources import (carrier_csv, dashboard_store, extract_sink, orders_current,
-                               warehouse)
+from orderlens.sources import (carrier_csv, dashboard_store, extract_sink, lasting_views,
+                               orders_current, warehouse)
 from orderlens.sources.tables import Tables, read_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-def on_tables(build: Callable[..., DataFrame], with_csv: bool = False, **params) -> Job:
+def on_tables(build: Callable[..., DataFrame], with_csv: bool = False, with_transit: bool = False,
+              **params) -> Job:
     """Turn a function of the landed tables into a job over a data folder."""
 
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return build(read_tables(spark, folder, with_csv=with_csv), **params)
+        return build(read_tables(spark, folder, with_csv, with_transit), **params)
 
     run.__name__ = getattr(build, "__name__", "job")
     run.__doc__ = build.__doc__
@@ -118,7 +119,10 @@ order_derived_columns = on_tables(prepare.order_derived_columns)
 denormalize_orders = on_tables(prepare.denormalize_orders)
 attribute_drift_audit = on_tables(prepare.attribute_drift_audit)
 price_orders = on_tables(prepare.price_orders)
-derive_shipment_outcomes = on_tables(prepare.derive_shipment_outcomes)
+derive_shipment_outcomes = on_tables(prepare.derive_shipment_outcomes, with_transit=True)
+
+revenue_restatement = on_tables(history.revenue_restatement)
+customer_retention_cohorts = on_tables(history.customer_retention_cohorts)
 
 approx_monthly_distinct_customers = on_tables(sketches.approx_monthly_distinct_customers)
 approx_delivery_days_quantiles = on_tables(sketches.approx_delivery_days_quantiles)
@@ -157,6 +161,14 @@ def dataset_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.dataset_full_load(spark, folder, database, location)
 
 
+def publish_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the tables, publish the seven reporting views over them, and count each view's rows."""
+    location = scratch_path(spark, "warehouse")
+    database = "orderlens_" + location.rsplit("-", 1)[-1][:12]
+    warehouse.dataset_full_load(spark, folder, database, location)
+    return lasting_views.publish_views(spark, database)
+
+
 def bi_extract_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five BI extracts as headed CSV folders; rows written per extract."""
     return extract_sink.bi_extract_refresh(read_tables(spark, folder),

@@ -177,44 +177,37 @@ FROM order_records
 
 
 def derive_shipment_outcomes(t: Tables) -> DataFrame:
-    """Derive estimated and actual delivery, punctuality and delay for shipments.
-
-    Transit inputs are taken from each landed shipment: its ship date, its
-    lead-time variance (the stored estimate minus ship date minus the
-    supplier's contracted lead time) and its delay.  The estimate is ship
-    date + lead time + variance; the actual date is estimate + delay and is
-    set only while the order's first-landed status is Delivered or Shipped;
-    punctuality and delay are set only for Delivered orders, on time meaning
-    no delay.  Comparing the derived with the stored fields shows shipments
-    whose outcome contradicts the order's status.
+    """Delivery dates, punctuality and delay of shipments that only have transit inputs yet.
+
+    The estimate is the order's ship date plus the supplier's lead time and the
+    shipment's variance; the actual date is the delay after that.  Both dates,
+    ship date included, follow the order as first landed.  Only Delivered and
+    Shipped orders get an actual date, and only Delivered ones a delay and a
+    punctuality.  Unknown inputs give null; each shipment is returned once.
     """
-    first = first_version(t.orders.select("order_id", "loaded_at", "status", "supplier_id")) \
-        .select("order_id", F.struct("status", "supplier_id").alias("o"))
-    roster = (t.suppliers.select("supplier_id", "lead_time_days"))
-    s = t.shipments.select("shipment_id", "order_id", "ship_date", "estimated_delivery",
-                           "actual_delivery", "on_time", "delay_days")
-    j = s.join(first, "order_id", "left") \
-         .withColumn("status", F.col("o.status")).withColumn("supplier_id", F.col("o.supplier_id")) \
-         .join(roster, "supplier_id", "left")
-    lead = F.col("lead_time_days")
-    variance = F.datediff("estimated_delivery", "ship_date") - lead
-    stored_delay = nan_to_null("delay_days").cast("int")
-    observed_delay = F.coalesce(stored_delay, F.datediff("actual_delivery", "estimated_delivery"))
-    estimate = F.date_add("ship_date", (lead + variance).cast("int"))
-    delivered_like = F.col("status").isin("Delivered", "Shipped")
+    first = first_version(t.orders.select("order_id", "loaded_at", "ship_date", "status", "supplier_id")) \
+        .drop("loaded_at")
+    known = t.transit.dropDuplicates(["shipment_id"]).join(first, "order_id", "left") \
+        .join(t.suppliers.select("supplier_id", "lead_time_days"), "supplier_id", "left")
+    estimate = F.date_add("ship_date", F.col("lead_time_days") + F.col("variance_days"))
     is_delivered = F.col("status") == F.lit("Delivered")
-    actual = F.when(delivered_like, F.date_add(estimate, observed_delay))
-    delay = F.when(is_delivered, observed_delay)
-    out = j.select(
-        "shipment_id", "order_id", "status", "lead_time_days",
-        variance.alias("lead_variance_days"),
-        estimate.alias("estimated_delivery"), actual.alias("actual_delivery"),
-        F.when(is_delivered, observed_delay == 0).alias("on_time"),
-        delay.alias("delay_days"),
-        "actual_delivery", "on_time")
-    return out.toDF("shipment_id", "order_id", "status", "lead_time_days", "lead_variance_days",
-                    "estimated_delivery", "actual_delivery", "on_time", "delay_days",
-                    "stored_actual_delivery", "stored_on_time") \
-        .withColumn("matches_stored",
-                    F.col("actual_delivery").eqNullSafe(F.col("stored_actual_delivery"))
-                    & F.col("on_time").eqNullSafe(F.col("stored_on_time")))
+    return known.select(
+        "shipment_id", "order_id", "carrier", "ship_date", estimate.alias("estimated_delivery"),
+        F.when(F.col("status").isin("Delivered", "Shipped"), F.date_add(estimate, F.col("delay_days")))
+        .alias("actual_delivery"),
+        F.when(is_delivered, F.col("delay_days") == 0).alias("on_time"),
+        F.when(is_delivered, F.col("delay_days")).alias("delay_days"), "shipment_cost")
+
+
+DERIVE_SHIPMENT_OUTCOMES_SQL = """
+WITH o AS (SELECT order_id, min_by(struct_pack(d := ship_date, st := status, s := supplier_id), loaded_at) AS f
+           FROM order_records GROUP BY order_id),
+e AS (SELECT t.*, o.f.d AS ship_date, o.f.st AS status, o.f.d + r.lead_time_days + t.variance_days AS estimate
+      FROM (SELECT DISTINCT * FROM transit_records) t LEFT JOIN o ON t.order_id = o.order_id
+      LEFT JOIN supplier_roster r ON o.f.s = r.supplier_id)
+SELECT shipment_id, order_id, carrier, ship_date, estimate AS estimated_delivery,
+       CASE WHEN status IN ('Delivered', 'Shipped') THEN estimate + delay_days END AS actual_delivery,
+       CASE WHEN status = 'Delivered' THEN delay_days = 0 END AS on_time,
+       CASE WHEN status = 'Delivered' THEN delay_days END AS delay_days, shipment_cost
+FROM e
+"""

@@ -30,38 +30,25 @@ LEVEL_OF = {"total": 7, "product_name": 3, "region": 5, "month": 6}
 
 
 def _delivered_rows(t: Tables) -> DataFrame:
-    return delivered(t.orders).select("order_id", "revenue", "cogs", "product_name", "region",
+    return delivered(t.orders).select("revenue", "product_name", "region",
                                       month_start("order_date").alias("month"))
 
 
 def report_sums(t: Tables) -> DataFrame:
-    """Delivered sums for the whole table, per product name, per region and per month.
+    """Delivered revenue for the whole table, per product name, per region and per month.
 
     One scan and one aggregation (grouping sets) serve every report dataset
     built on order rows; ``level`` tells the groupings apart (see LEVEL_OF).
     """
     sets = [[], ["product_name"], ["region"], ["month"]]
     return _delivered_rows(t).groupingSets(sets, *SUMMARY_KEYS).agg(
-        F.grouping_id().alias("level"), *views.sales_sums(), F.count("revenue").alias("revenue_n"))
+        F.grouping_id().alias("level"), F.sum("revenue").alias("revenue_sum"))
 
 
 def _level(sums: DataFrame, name: str) -> DataFrame:
     return sums.filter(F.col("level") == F.lit(LEVEL_OF[name]))
 
 
-def _total(sums: DataFrame) -> DataFrame:
-    """The total row, present (with no orders) even when there are no delivered rows.
-
-    The grouping set () yields no row over empty input, unlike a global
-    aggregate; aggregating its at most one row restores that row.
-    """
-    total = _level(sums, "total")
-    return total.agg(F.coalesce(F.max("orders"), F.lit(0)).alias("orders"),
-                     F.max("revenue_sum").alias("revenue_sum"), F.max("cogs_sum").alias("cogs_sum"),
-                     F.max("profit_sum").alias("profit_sum"),
-                     F.coalesce(F.max("revenue_n"), F.lit(0)).alias("revenue_n"))
-
-
 def _kpis_from(d: DataFrame) -> DataFrame:
     return d.select(
         money("revenue_sum").alias("gross_revenue"),
@@ -200,15 +187,15 @@ def _as_array(df: DataFrame, order: list, fields: list[str], name: str) -> DataF
 def kpi_snapshot(t: Tables) -> DataFrame:
     """One row: the report's six datasets nested, plus the whole record as JSON.
 
-    The four datasets built on order rows come from one grouping-sets
-    aggregation (a single scan and shuffle of the order facts).  Its result
-    holds one row per product name, region and month plus a total, and is
-    checkpointed to the shared folder so the four branches read it instead
-    of each recomputing it.
+    Products, regions and months come from one grouping-sets aggregation of
+    plain sums, which combine before the shuffle.  Its result holds one row per
+    product name, region and month, and is checkpointed to the shared folder so
+    that the three branches read it.  The headline figures count distinct
+    orders, which would multiply the rows shuffled there, so they are on their own.
     """
     shared_dir(t.orders.sparkSession)
     sums = report_sums(t).checkpoint(eager=True)
-    kpis = _kpis_from(_total(sums)).select(F.struct("gross_revenue", "total_cogs", "gross_profit",
+    kpis = report_kpis(t).select(F.struct("gross_revenue", "total_cogs", "gross_profit",
                                           "margin_pct", "total_orders", "avg_order_value")
                                  .alias("kpis"))
     top = _as_array(_top_products_from(_level(sums, "product_name"), 5), [F.col("revenue").desc_nulls_last(),
@@ -273,7 +260,7 @@ def report_highlights(t: Tables) -> DataFrame:
     sums = report_sums(t).checkpoint(eager=True)
     share = _top_products_from(_level(sums, "product_name"), 5) \
         .agg(F.sum(exact("revenue", 2)).alias("top")) \
-        .crossJoin(_kpis_from(_total(sums)).select(exact("gross_revenue", 2).alias("total"))) \
+        .crossJoin(_level(sums, "total").agg(exact(F.max("revenue_sum"), 2).alias("total"))) \
         .select(F.lit("top5_revenue_share").alias("finding"),
                 F.lit(None).cast("string").alias("subject"),
                 pct("top", "total", 2).alias("value"))

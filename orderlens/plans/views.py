@@ -1,8 +1,8 @@
 """The seven reporting views.
 
 Each view is a function from the landed tables to a lazy DataFrame.  They are
-the shared base of the dashboard, report, extract and workbook datasets, and
-``publish_views`` registers them by name for SQL users.
+the shared base of the dashboard, report, extract and workbook datasets;
+``sources.lasting_views`` publishes them by name for SQL users.
 
 Every view follows the same population rules: "delivered" means status is
 exactly 'Delivered' (no trimming or case folding), every stored order row
@@ -302,22 +302,4 @@ FROM l
 """
 
 
-VIEWS = {
-    "vw_monthly_revenue": monthly_revenue,
-    "vw_product_performance": product_performance,
-    "vw_supplier_scorecard": supplier_scorecard_view,
-    "vw_regional_summary": regional_summary,
-    "vw_carrier_performance": carrier_performance_view,
-    "vw_order_fulfillment": order_fulfillment,
-    "vw_mom_growth": mom_growth,
-}
-
-
-def publish_views(t: Tables) -> list[str]:
-    """Register the seven views as temporary views, replacing older ones."""
-    for name, build in VIEWS.items():
-        build(t).createOrReplaceTempView(name)
-    return list(VIEWS)
-
-
 __all__ = [name for name in dir() if not name.startswith("_")]

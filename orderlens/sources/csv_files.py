@@ -69,21 +69,31 @@ def _bind(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
-def infer_boolean_columns(df: DataFrame) -> DataFrame:
-    """Turn a text column into boolean when it has a value and every value is 'True' or 'False'.
+def boolean_columns(df: DataFrame) -> list[str]:
+    """The text columns, in order of name, that have values and hold only 'True' and 'False'.
 
-    One aggregation decides for all text columns at once; the decision is a
-    single row with one flag per column.
+    One aggregation decides for all of them at once.
     """
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    text = sorted(f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType))
     if not text:
-        return df
-    flags = df.agg(*[
-        ((F.count(c) > 0) & F.coalesce(F.bool_and(F.col(c).isin(TRUE_FALSE)), F.lit(True)))
-        .alias(c) for c in text]).first()
-    boolean = [c for c in text if flags[c]]
-    return df.withColumns({c: F.when(F.col(c) == "True", F.lit(True))
-                           .when(F.col(c) == "False", F.lit(False)) for c in boolean})
+        return []
+    flags = df.agg(*[F.coalesce(F.bool_and(F.col(c).isin(TRUE_FALSE)), F.lit(False)).alias(c)
+                     for c in text]).first()
+    return [c for c in text if flags[c]]
+
+
+def infer_boolean_columns(df: DataFrame) -> DataFrame:
+    """Turn the :func:`boolean_columns` into booleans."""
+    return df.withColumns({c: F.col(c) == "True" for c in boolean_columns(df)})
+
+
+def scan_with_booleans(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, list[str]]:
+    """Headed CSV with the schema's types, but boolean where the values say so; and those columns' names."""
+    text = csv_scan(spark, path, T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+    boolean = boolean_columns(text)
+    return text.select(*[
+        (F.col(f.name) == "True").alias(f.name) if f.name in boolean
+        else _cast_text(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name) for f in schema]), boolean
 
 
 def sql_query(spark: SparkSession, statement: str) -> DataFrame:

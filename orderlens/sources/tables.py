@@ -86,6 +86,15 @@ INBOUND_CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+TRANSIT_RECORDS = T.StructType([
+    T.StructField("shipment_id", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("variance_days", T.IntegerType()),
+    T.StructField("delay_days", T.IntegerType()),
+    T.StructField("shipment_cost", T.DecimalType(18, 2)),
+])
+
 SCHEMAS = {
     "supplier_roster": SUPPLIER_ROSTER,
     "product_catalog": PRODUCT_CATALOG,
@@ -93,6 +102,7 @@ SCHEMAS = {
     "order_records": ORDER_RECORDS,
     "shipment_records": SHIPMENT_RECORDS,
     "inbound_csv_lines": INBOUND_CSV_LINES,
+    "transit_records": TRANSIT_RECORDS,
 }
 
 # Tables that do not grow with order volume; at full size they hold at most
@@ -119,10 +129,12 @@ class Tables:
     orders: DataFrame
     shipments: DataFrame
     csv_lines: DataFrame | None = None
+    transit: DataFrame | None = None
 
 
-def read_tables(spark: SparkSession, folder: str, with_csv: bool = False) -> Tables:
-    """Read the five domain tables (and optionally the raw CSV lines)."""
+def read_tables(spark: SparkSession, folder: str, with_csv: bool = False,
+                with_transit: bool = False) -> Tables:
+    """Read the five domain tables (and optionally the raw CSV lines and the transit inputs)."""
     return Tables(
         suppliers=read_table(spark, folder, "supplier_roster"),
         products=read_table(spark, folder, "product_catalog"),
@@ -130,4 +142,5 @@ def read_tables(spark: SparkSession, folder: str, with_csv: bool = False) -> Tab
         orders=read_table(spark, folder, "order_records"),
         shipments=read_table(spark, folder, "shipment_records"),
         csv_lines=read_table(spark, folder, "inbound_csv_lines") if with_csv else None,
+        transit=read_table(spark, folder, "transit_records") if with_transit else None,
     )

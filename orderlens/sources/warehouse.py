@@ -12,13 +12,14 @@ over the new tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.measures import nan_to_null
-from orderlens.plans.views import publish_views
-from orderlens.sources.csv_files import csv_scan
-from orderlens.sources.tables import SCHEMAS, Tables, table_path
+from orderlens.sources.csv_files import csv_scan, scan_with_booleans
+from orderlens.sources.lasting_views import publish_views
+from orderlens.sources.tables import SCHEMAS, table_path
 
 # Source table -> warehouse table, in load order: dimensions before facts.
 LOAD_ORDER = [
@@ -84,13 +85,29 @@ def dataset_full_load(spark: SparkSession, source_folder: str, database: str,
             continue
         rows = table_full_refresh(spark, nan_as_null(df), database, target, location)
         manifest.append((target, rows, "loaded"))
-    spark.catalog.refreshTable(f"{database}.orders")
-    loaded = Tables(
-        suppliers=spark.table(f"{database}.suppliers"),
-        products=spark.table(f"{database}.products"),
-        customers=spark.table(f"{database}.customers"),
-        orders=spark.table(f"{database}.orders"),
-        shipments=spark.table(f"{database}.shipments"))
-    publish_views(loaded)
+    publish_views(spark, database)
     # The manifest has one row per table.
     return spark.createDataFrame(manifest, "table_name string, rows_loaded bigint, status string")
+
+
+def csv_dataset_load(spark: SparkSession, source_folder: str, database: str, location: str) -> DataFrame:
+    """Load the five tables from headed CSV (``<name>.csv``, a file or a folder of files).
+
+    Text columns that hold only 'True' and 'False' become boolean.  Returns one
+    row per target table: rows loaded, values that are not null, the columns
+    found to be boolean, and 'loaded', or 'missing' where there is no file.
+    """
+    create_namespace(spark, database, location)
+    manifest = []
+    for source, target in LOAD_ORDER:
+        try:
+            df, boolean = scan_with_booleans(spark, f"{source_folder.rstrip('/')}/{source}.csv", SCHEMAS[source])
+        except AnalysisException:
+            manifest.append((target, 0, 0, [], "missing"))
+            continue
+        rows = table_full_refresh(spark, nan_as_null(df), database, target, location)
+        table = spark.table(f"{database}.{target}")
+        values = sum(table.agg(*[F.count(c) for c in table.columns]).first())
+        manifest.append((target, rows, values, boolean, "loaded"))
+    return spark.createDataFrame(manifest, "table_name string, rows_loaded bigint, values_loaded bigint, "
+                                           "boolean_columns array<string>, status string")

@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ("supplier_roster", "product_catalog", "customer_accounts", "order_records",
-          "shipment_records", "inbound_csv_lines")
+          "shipment_records", "inbound_csv_lines", "transit_records")
 
 
 def data_root() -> str:

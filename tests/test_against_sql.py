@@ -8,8 +8,8 @@ import pytest
 
 from compare import compare_with_sql
 from landed import duck_for
-from orderlens.plans import (analysis, audits, dashboard, extracts, prepare, report, views,
-                             workbook)
+from orderlens.plans import (analysis, audits, dashboard, extracts, history, prepare, report,
+                             views, workbook)
 from orderlens.sources import orders_current
 from orderlens.sources.tables import read_tables
 
@@ -57,6 +57,9 @@ PAIRS = [
     (extracts.extract_supplier_scorecard, extracts.EXTRACT_SUPPLIER_SCORECARD_SQL),
     (extracts.extract_regional_summary, extracts.EXTRACT_REGIONAL_SUMMARY_SQL),
     (extracts.extract_carrier_performance, extracts.EXTRACT_CARRIER_PERFORMANCE_SQL),
+    (history.revenue_restatement, history.REVENUE_RESTATEMENT_SQL),
+    (history.customer_retention_cohorts, history.CUSTOMER_RETENTION_COHORTS_SQL),
+    (prepare.derive_shipment_outcomes, prepare.DERIVE_SHIPMENT_OUTCOMES_SQL),
     (prepare.order_derived_columns, prepare.ORDER_DERIVED_COLUMNS_SQL),
     (prepare.denormalize_orders, prepare.DENORMALIZE_ORDERS_SQL),
     (prepare.attribute_drift_audit, prepare.ATTRIBUTE_DRIFT_AUDIT_SQL),
@@ -105,7 +108,7 @@ def landed(spark):
     def get(size):
         if size not in cache:
             folder = os.path.join(data_root(), size)
-            cache[size] = (read_tables(spark, folder), duck_for(folder))
+            cache[size] = (read_tables(spark, folder, with_transit=True), duck_for(folder))
         return cache[size]
     return get
 

@@ -181,20 +181,3 @@ def test_snapshot_json_keeps_nulls(t):
     assert doc["mom_trend"][0]["month"] == "2024-12-01"
     assert doc["mom_trend"][0]["mom_revenue_growth_pct"] is None
     assert [p["product_name"] for p in doc["top_products"]] == ["Bolt", "Drill"]
-
-
-def test_derived_outcomes_agree_with_landed_shipments(spark):
-    """On the given tables, outcomes derived from lead times and transit inputs
-    reproduce the stored ones wherever the supplier's lead time is known."""
-    import os
-
-    from landed import data_root
-    from orderlens.plans import prepare
-    from orderlens.sources.tables import read_tables
-    t = read_tables(spark, os.path.join(data_root(), "sf0.01"))
-    d = prepare.derive_shipment_outcomes(t).filter("lead_time_days IS NOT NULL")
-    total = d.count()
-    agree = d.filter("matches_stored").count()
-    assert total > 0 and agree / total >= 0.98
-    late = d.filter("on_time = false").select("delay_days").collect()
-    assert all(r.delay_days > 0 for r in late)

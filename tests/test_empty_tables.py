@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.plans import (analysis, audits, dashboard, extracts, models, prepare, report,
-                             sketches, views, workbook)
+from orderlens.plans import (analysis, audits, dashboard, extracts, history, models, prepare,
+                             report, sketches, views, workbook)
 from orderlens.sources.tables import SCHEMAS, Tables
 
 ONE_ROW = {"revenue_summary", "overview_kpis", "global_kpi_ticker", "supplier_kpis",
            "logistics_kpis", "report_kpis", "kpi_snapshot"}
-MODULES = [views, analysis, dashboard, report, extracts, workbook, prepare, audits, sketches]
-SKIP = {"publish_views", "sales_sums", "monthly_sales", "product_sales", "supplier_shipment_sums",
+MODULES = [views, analysis, dashboard, report, extracts, workbook, prepare, audits, sketches, history]
+SKIP = {"sales_sums", "monthly_sales", "product_sales", "supplier_shipment_sums",
         "carrier_sums", "monthly_growth_sums", "supplier_name_rates", "extreme"}
 
 
@@ -32,7 +32,8 @@ def empty(spark):
     def table(name):
         return spark.createDataFrame([], SCHEMAS[name])
     return Tables(table("supplier_roster"), table("product_catalog"), table("customer_accounts"),
-                  table("order_records"), table("shipment_records"), table("inbound_csv_lines"))
+                  table("order_records"), table("shipment_records"), table("inbound_csv_lines"),
+                  table("transit_records"))
 
 
 @pytest.mark.parametrize("name,build", _queries(), ids=[n for n, _ in _queries()])
