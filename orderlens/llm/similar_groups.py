@@ -99,12 +99,13 @@ def similar_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .select(F.least("id", "pivot.id").alias("low"), F.greatest("id", "pivot.id").alias("high"))
                  .distinct())
         found = keep(similar_pairs(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        rows = (rows.drop("component")
-                .join(chosen.select("key", F.col("pivot.id").alias("id")), ["key", "id"], "left_anti")
-                .join(components, "id", "left")
-                .select("key", "id", "size", "position", "common", F.coalesce("component", "id").alias("component")))
+        rows = rows.join(chosen.select("key", F.col("pivot.id").alias("id")), ["key", "id"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
+            rows = (rows.drop("component").join(components, "id", "left")
+                    .select("key", "id", "size", "position", "common",
+                            F.coalesce("component", "id").alias("component")))
         pivots *= MORE_PIVOTS
     if components is None:
         return keys.select("id", F.col("id").alias("component")).limit(0)
