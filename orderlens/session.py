@@ -22,8 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Merges checkpoint their rows before overwriting; let Spark remove those
-    # checkpoint files once nothing refers to them.
+    # Small shared results are checkpointed; let Spark remove their
+    # files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
