@@ -127,9 +127,8 @@ LIMIT 10
 
 
 def segment_revenue(t: Tables) -> DataFrame:
-    s = delivered(t.orders).groupBy("segment").agg(
-        F.count_distinct("customer_id").alias("customers"), *views.sales_sums(),
-        F.count("revenue").alias("revenue_n"))
+    s = views.with_customers(delivered(t.orders).groupBy("segment").agg(
+        *views.sales_sums(), F.count("revenue").alias("revenue_n")), t.orders, "segment")
     return s.select(
         "segment", "customers", "orders",
         money("revenue_sum").alias("total_revenue"),

@@ -167,10 +167,22 @@ GROUP BY ALL
 """
 
 
+def with_customers(groups: DataFrame, orders: DataFrame, *keys: str) -> DataFrame:
+    """Add each group's number of distinct customers with delivered orders.
+
+    Counted apart from the groups' distinct orders: two distinct counts in one
+    aggregate would shuffle every row more than once.
+    """
+    counts = delivered(orders).groupBy(*keys).agg(F.count_distinct("customer_id").alias("customers")) \
+        .withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return groups.join(counts, same).drop(*[f"_{k}" for k in keys])
+
+
 def regional_summary(t: Tables) -> DataFrame:
-    r = (delivered(t.orders).groupBy("region", "segment")
-         .agg(F.count_distinct("customer_id").alias("customers"), *sales_sums(),
-              F.count("revenue").alias("revenue_n")))
+    r = with_customers(delivered(t.orders).groupBy("region", "segment")
+                       .agg(*sales_sums(), F.count("revenue").alias("revenue_n")),
+                       t.orders, "region", "segment")
     return r.select(
         "region", "segment", "customers", "orders",
         money("revenue_sum").alias("revenue"),
