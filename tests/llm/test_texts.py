@@ -7,11 +7,12 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, language_model, licences, secret_scan, toxicity
+from orderlens.llm import bpe, byte_ngrams, language_model, licences, secret_scan, toxicity
 from samples import corpus, frame, words
 
 
@@ -97,6 +98,28 @@ def test_language_model_knows_its_language(spark):
         assert row.base_score == pytest.approx(base)
 
 
+def test_language_model_keeps_rare_contexts(spark):
+    """A phrase seen three times in a million bytes counts, as in an automaton of all contexts."""
+    rng = random.Random(11)
+    texts = [" ".join(words(rng, 250)) for _ in range(1000)] + ["quux vortex wizardry"] * 3 + ["", None]
+    documents = frame(spark, [(i, t, "", "", 0, 0, "", "") for i, t in enumerate(texts)])
+    grams = []
+    packed, n = np.unique(byte_ngrams.windows([byte_ngrams.normalise(t) for t in texts], 6), return_counts=True)
+    for length in range(1, 7):
+        short, inside = byte_ngrams.prefixes(packed, 6, length)
+        grams.append(byte_ngrams.sum_by_key(short[inside], n[inside, None]))
+    automaton = byte_ngrams.build_automaton(grams, 1, language_model.DISCOUNT)
+    model = language_model.fit_language_model(documents)
+    asked = ["quux vortex wizardry", "quux wizardry", "vort", "Éa quux", texts[5], "", None]
+    scores = language_model.score_texts(model, frame(
+        spark, [(i, t, "", "", 0, 0, "", "") for i, t in enumerate(asked)])).collect()
+    assert len(scores) == len(asked)
+    for row in scores:
+        text = byte_ngrams.normalise(asked[row.doc_id]) + b"\0"
+        arcs = byte_ngrams.traverse(np.frombuffer(text, np.uint8), np.array([len(text)]), automaton)
+        assert row.score == pytest.approx(automaton.weights[0][arcs].sum(dtype=float) / math.log(10), rel=1e-4)
+
+
 def test_toxicity_of_texts_not_learned_from(spark):
     """The insults are made up, each a stem with changing ends."""
     rng = random.Random(9)
