@@ -73,6 +73,28 @@ def test_licence_notices_are_found_anywhere(spark):
     assert {r.doc_id: [f.licence for f in r.found] for r in found} == expected
 
 
+def test_usual_licence_notices_are_found(spark):
+    """File headers in comments and whole licence texts, between made-up words."""
+    rng = random.Random(7)
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#     http://www.apache.org/licenses/LICENSE-2.0"""
+    gnu = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version."""
+    mit = """// Permission is hereby granted, free of charge, to any person obtaining a copy
+""" + (licences.TEXTS / "MIT.txt").read_text().partition("copy")[2]
+    cases = {"Apache-2.0": apache, "GPL-2.0": gnu.format(2), "GPL-3.0": gnu.format(3), "MIT": mit,
+             "MPL-2.0": (licences.TEXTS / "MPL-2.0.txt").read_text()}
+    rows = [(i, " ".join([*words(rng, 40), "\n", text, "\n", *words(rng, 40)]), "", "", 0, 0, "", "")
+            for i, text in enumerate(cases.values())]
+    found = frame(spark, rows).select("doc_id", licences.find_licences(F.col("text")).alias("found")).collect()
+    assert {r.doc_id: [f.licence for f in r.found] for r in found} == {i: [name] for i, name in enumerate(cases)}
+    assert all(40 <= f.word <= 42 for r in found for f in r.found)
+
+
 def test_language_model_knows_its_language(spark):
     rng = random.Random(8)
     rows = [(i, " ".join("".join(rng.choices(["ba", "no", "ri", "tel"], k=rng.randint(3, 8))) for _ in range(60)),
