@@ -29,7 +29,7 @@ class Rule:
     """A lead followed by a run of one kind of character, of ``least`` characters or more.
 
     A shorter run is no secret but still takes its place in the text, so that a
-    match can't begin inside it.
+    match can't begin inside it.  ``rest`` is what else belongs to the secret.
     """
 
     kind: str
@@ -37,19 +37,24 @@ class Rule:
     unit: str
     least: int
     any_case: bool = False
+    rest: str = ""
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         flags = re.ASCII | (re.IGNORECASE if self.any_case else 0)
-        return [m.span() for m in re.finditer(f"{self.lead}({self.unit}+)", text, flags)
+        return [m.span() for m in re.finditer(f"{self.lead}({self.unit}+){self.rest}", text, flags)
                 if m.end(1) - m.start(1) >= self.least]
 
 
+#: A key up to its END line, or without one, to the end of its base64 lines.
+KEY_BODY = (r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:\s+[A-Za-z0-9+/=]{16,}|\r?\n[A-Za-z0-9+/=]+(?=\r?\n|\Z))*)")
+
 RULES = (
     Rule("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
          "[A-Za-z0-9+/_.=-]", 12, any_case=True),
     Rule("access", "AKIA", "[A-Z0-9]", 14),
     Rule("hex", "", "[0-9a-f]", 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY----", "-", 1),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY----", "-", 1, rest=KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.]", "[A-Za-z0-9_-]", 10),
 )
 

@@ -57,6 +57,16 @@ def test_secrets_match_plain_patterns(spark):
     assert any(s.kind == "private_key" for row in found for s in row.found)
 
 
+def test_private_keys_are_covered_whole(spark):
+    """The keys are made up."""
+    begin, body = "-----BEGIN RSA PRIVATE KEY-----", "\n" + "MIIabc+/" * 8 + "\nQUJD=="
+    keys = [begin + body + "\n-----END RSA PRIVATE KEY-----", begin + body]
+    rows = [(i, f"see {key}\nand more text", "", "", 0, 0, "", "") for i, key in enumerate(keys)]
+    found = frame(spark, rows).select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found")).collect()
+    for row in found:
+        assert [(s.start, s.end) for s in row.found if s.kind == "private_key"] == [(4, 4 + len(keys[row.doc_id]))]
+
+
 def test_licence_notices_are_found_anywhere(spark):
     rng = random.Random(6)
     rows, expected = [], {}
