@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (bpe, language_model, licences, line_dedup, mixing, near_duplicates,
-                           neighbours, secret_scan, top_k, toxicity)
+                           neighbours, quality, secret_scan, top_k, toxicity)
 from orderlens.llm.storage import read_table
 from orderlens.llm.vector_blocks import usable
 
@@ -108,3 +108,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     found = documents.select("doc_id", licences.find_licences(F.col("text")).alias("licences"))
     return found.withColumn("n_licences", F.size("licences").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's text, and whether its quality is usual for its language and source."""
+    return quality.judge_quality(read_table(spark, folder, "documents"))
