@@ -11,10 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import (analysis, audits, dashboard, extracts, history, models, prepare,
-                             report, sketches, views, workbook)
+from orderlens.plans import (accounts, analysis, as_of, audits, baskets, dashboard, deliveries, extracts,
+                             history, models, prepare, report, sketches, views, workbook)
 from orderlens.session import scratch_path
-from orderlens.sources import (carrier_csv, dashboard_store, extract_sink, lasting_views,
+from orderlens.sources import (bucketed, carrier_csv, dashboard_store, extract_sink, lasting_views,
                                orders_current, warehouse)
 from orderlens.sources.tables import Tables, read_tables
 
@@ -124,6 +124,15 @@ derive_shipment_outcomes = on_tables(prepare.derive_shipment_outcomes, with_tran
 revenue_restatement = on_tables(history.revenue_restatement)
 customer_retention_cohorts = on_tables(history.customer_retention_cohorts)
 
+price_change_before_order = on_tables(as_of.price_change_before_order)
+supplier_record_at_order = on_tables(as_of.supplier_record_at_order)
+products_bought_together = on_tables(baskets.products_bought_together)
+delivery_time_survival = on_tables(deliveries.delivery_time_survival)
+carrier_punctuality_shifts = on_tables(deliveries.carrier_punctuality_shifts)
+duplicate_customer_accounts = on_tables(accounts.duplicate_customer_accounts)
+customer_value_groups = on_tables(accounts.customer_value_groups)
+distinct_customers_any_period = on_tables(sketches.distinct_customers_any_period)
+
 approx_monthly_distinct_customers = on_tables(sketches.approx_monthly_distinct_customers)
 approx_delivery_days_quantiles = on_tables(sketches.approx_delivery_days_quantiles)
 approx_heavy_products = on_tables(sketches.approx_heavy_products)
@@ -161,6 +170,11 @@ def dataset_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.dataset_full_load(spark, folder, database, location)
 
 
+def bucketed_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store orders and shipments by order under lasting names; the rows and orders of each."""
+    return bucketed.bucketed_fact_load(read_tables(spark, folder), scratch_path(spark, "by-order"))
+
+
 def publish_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tables, publish the seven reporting views over them, and count each view's rows."""
     location = scratch_path(spark, "warehouse")

@@ -8,8 +8,8 @@ import pytest
 
 from compare import compare_with_sql
 from landed import duck_for
-from orderlens.plans import (analysis, audits, dashboard, extracts, history, prepare, report,
-                             views, workbook)
+from orderlens.plans import (analysis, as_of, audits, baskets, dashboard, deliveries, extracts, history, prepare,
+                             report, views, workbook)
 from orderlens.sources import orders_current
 from orderlens.sources.tables import read_tables
 
@@ -57,6 +57,10 @@ PAIRS = [
     (extracts.extract_supplier_scorecard, extracts.EXTRACT_SUPPLIER_SCORECARD_SQL),
     (extracts.extract_regional_summary, extracts.EXTRACT_REGIONAL_SUMMARY_SQL),
     (extracts.extract_carrier_performance, extracts.EXTRACT_CARRIER_PERFORMANCE_SQL),
+    (as_of.price_change_before_order, as_of.PRICE_CHANGE_BEFORE_ORDER_SQL),
+    (as_of.supplier_record_at_order, as_of.SUPPLIER_RECORD_AT_ORDER_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (deliveries.delivery_time_survival, deliveries.DELIVERY_TIME_SURVIVAL_SQL),
     (history.revenue_restatement, history.REVENUE_RESTATEMENT_SQL),
     (history.customer_retention_cohorts, history.CUSTOMER_RETENTION_COHORTS_SQL),
     (prepare.derive_shipment_outcomes, prepare.DERIVE_SHIPMENT_OUTCOMES_SQL),
