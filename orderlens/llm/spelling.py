@@ -124,7 +124,8 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     ahead = edges.groupBy(F.col("node").alias("child")).agg(F.bit_or(letter_bit(F.col("label"))).alias("ahead"))
     start = F.element_at(F.filter(path, lambda at: at["length"] <= F.col("half")), -1)
     starts = paths.select("key", start["length"].alias("position"), start["node"].alias("node"))
-    return keep(edges.join(ahead, "child", "left"), "edges"), starts
+    ends = edges.where("child IS NULL").withColumn("ahead", F.lit(None).cast("long"))
+    return keep(edges.join(ahead, "child").unionByName(ends), "edges"), starts
 
 
 def near_words(words: DataFrame) -> DataFrame:
