@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.byte_ngrams import normalise
 from orderlens.llm.hashing import chunks, shingles_of, words_of
-from orderlens.llm.similar_groups import similar_groups
+from orderlens.llm.similar_groups import BIT_WORDS, similar_groups
 from orderlens.llm.storage import keep
 from orderlens.llm.super_minhash import band_keys, signatures
 
@@ -28,8 +28,15 @@ PERCENT = 80
 CHUNK_BYTES = 1 << 21
 
 
+def odd_bits(owner: np.ndarray, items: np.ndarray, sets: int) -> np.ndarray:
+    """For each set ``BIT_WORDS`` integers, whose bits tell where an odd number of its items fall."""
+    width = 64 * BIT_WORDS
+    odd = np.bincount(owner * width + (items % np.uint64(width)).astype(np.int64), minlength=sets * width) % 2
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def sketches(length: int):
-    """A function that turns batches of (doc_id, text) into set sizes, set digests and band keys."""
+    """A function that turns batches of (doc_id, text) into set sizes, set digests, odd bits and band keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,6 +52,9 @@ def sketches(length: int):
                     "n_shingles": sizes,
                     "digest": [hashlib.blake2b(items[end - size:end].tobytes(), digest_size=16).digest()
                                if size else None for end, size in zip(ends, sizes)],
+                    "bits": pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(count) + 1, dtype=np.int32) * BIT_WORDS),
+                        pa.array(odd_bits(owner, items, len(count)))),
                     "bands": pa.ListArray.from_arrays(
                         pa.array(np.arange(len(count) + 1, dtype=np.int32) * BANDS),
                         pa.array(keys.astype(np.int64).ravel()))})
@@ -81,19 +91,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = keep(documents.mapInArrow(
-        sketches(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+        sketches(shingle_words), "doc_id long, n_shingles long, digest binary, "
+                                   "bits array<long>, bands array<long>"), "sketches")
     classes = keep(sketched.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")).select("digest", "first.*"), "classes")
+        F.min(F.struct("doc_id", "n_shingles", "bits", "bands")).alias("first")).select("digest", "first.*"), "classes")
     keys = classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"),
-                          F.col("n_shingles").alias("size"), F.lit(0).alias("position"))
+                          F.col("n_shingles").alias("size"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    keys = keep(keys.join(shared, "key"), "candidates")
+    keys = keep(keys.join(shared, "key").join(classes.select(F.col("doc_id").alias("id"), "bits"), "id"), "candidates")
     suspects = documents.join(keys.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = keep(suspects.mapInArrow(shingle_sets(shingle_words), "id long, items array<long>"), "sets")
     groups = similar_groups(keys, sets, PERCENT)
     representative = classes.join(groups, classes["doc_id"] == groups["id"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return (sketched.drop("bands").join(representative, "digest", "left")
+    return (sketched.drop("bits", "bands").join(representative, "digest", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     (component == F.col("doc_id")).alias("kept")))

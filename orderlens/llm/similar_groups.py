@@ -8,19 +8,29 @@ Later rounds take more pivots for the keys that remain, until each pair of sets
 with a common key was compared or lies in one group.  So no link between groups
 is lost, and a large group of near copies costs about one comparison a member.
 
+A set that was changed too much to belong to a large group would be compared
+with all of it in vain.  Therefore sets carry a few hundred bits, each telling
+whether an odd number of items falls on it.  Two sets differ in at least as many
+items as bits, which rules out most such pairs without reading the items.
+
 Only DataFrame operations are used.  Each round's results are written to the
 shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import keep
 
-FIRST_PIVOTS = 2
+FIRST_PIVOTS = 1
 MORE_PIVOTS = 8
+#: Sets carry so many integers of 64 bits.
+BIT_WORDS = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,30 +68,23 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * union).select("low", "high"))
 
 
-def own_items(sets: DataFrame) -> DataFrame:
-    """How many items of each set are in no other set: (id, own), without sets that have none."""
-    return (sets.select("id", F.explode("items").alias("item"))
-            .groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-            .where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+def may_match(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets with these sizes and bits can overlap by ``percent`` of their union."""
+    total = a["size"] + b["size"]
+    apart = reduce(add, (F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(BIT_WORDS)))
+    return ((100 + percent) * F.least(a["size"], b["size"]) >= percent * total) & (
+        (100 + percent) * apart <= (100 - percent) * total)
 
 
 def similar_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Group the sets that are linked by similarity: (id, component) for every linked set.
 
     ``sets`` has rows (id, items) with distinct items.  ``keys`` has rows (key,
-    id, size, position): the set's size and, where keys are items in an order
-    common to all sets, the key's place in it, else 0.  Pairs are not compared if
-    their sizes, the positions or the items that only one set has rule out the
-    overlap; the last spares most copies that were changed too much to match
-    from being compared with a whole large group.  ``component`` is the
-    smallest id of the group.
+    id, size, bits), where ``bits`` is an array of ``BIT_WORDS`` integers: bit k
+    of all is set if an odd number of the set's items belong to k.
+    ``component`` is the smallest id of the group.
     """
-    rows = (keys.join(own_items(sets), "id", "left")
-            .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
-            .where(100 * F.col("common") >= percent * F.col("size"))
-            .select("key", "id", "size", "position", "common", F.col("id").alias("component")))
-    most_common = F.least("common", "pivot.common", F.least("position", "pivot.position") + F.least(
-        F.col("size") - F.col("position"), F.col("pivot.size") - F.col("pivot.position")))
+    rows = keys.select("key", F.struct("id", "size", "bits").alias("of"), F.col("id").alias("component"))
     links = components = None
     pivots = FIRST_PIVOTS
     while True:
@@ -90,22 +93,21 @@ def similar_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rows = keep(rows.join(mixed, "key"), "candidates")
         if rows.isEmpty():
             break
-        chosen = (rows.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                  .agg(F.min(F.struct("id", "size", "position", "common", "component")).alias("pivot"))
-                  .select("key", "pivot"))
+        chosen = (rows.groupBy("key", F.pmod(F.xxhash64("of.id"), F.lit(pivots)).alias("part"))
+                  .agg(F.min(F.struct("of", "component")).alias("pivot")).select("key", "pivot"))
         pairs = (rows.join(chosen, "key")
                  .where("component != pivot.component")
-                 .where((100 + percent) * most_common >= percent * (F.col("size") + F.col("pivot.size")))
-                 .select(F.least("id", "pivot.id").alias("low"), F.greatest("id", "pivot.id").alias("high"))
+                 .where(may_match(F.col("of"), F.col("pivot.of"), percent))
+                 .select(F.least("of.id", "pivot.of.id").alias("low"), F.greatest("of.id", "pivot.of.id").alias("high"))
                  .distinct())
         found = keep(similar_pairs(pairs, sets, percent), "links")
-        rows = rows.join(chosen.select("key", F.col("pivot.id").alias("id")), ["key", "id"], "left_anti")
+        used = chosen.select(F.col("key").alias("used_key"), F.col("pivot.of.id").alias("used_id"))
+        rows = rows.join(used, (F.col("key") == F.col("used_key")) & (F.col("of.id") == F.col("used_id")), "left_anti")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
-            rows = (rows.drop("component").join(components, "id", "left")
-                    .select("key", "id", "size", "position", "common",
-                            F.coalesce("component", "id").alias("component")))
+            rows = (rows.select("key", "of").join(components, F.col("of.id") == F.col("id"), "left")
+                    .select("key", "of", F.coalesce("component", "of.id").alias("component")))
         pivots *= MORE_PIVOTS
     if components is None:
         return keys.select("id", F.col("id").alias("component")).limit(0)
