@@ -35,10 +35,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of words."""
-    copies = mixing.mix_sources(documents).where("copies > 0").select("doc_id", "copies")
-    repeated = documents.join(copies, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(documents.columns)
+    copies = mixing.mix_sources(documents).where("copies > 0").select(F.col("doc_id").alias("key"), "copies")
+    # The documents stay in one column, so that no column of theirs can clash.
+    rows = documents.select(F.col("doc_id").alias("key"), F.struct("*").alias("row")).join(copies, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def tokenise(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
