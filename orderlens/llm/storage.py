@@ -11,11 +11,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Lets Spark delete a query's shuffle files as soon as it has ended, and not when the driver collects its plan.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def keep(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a result that several jobs read, under the cluster's shared checkpoint folder.
 
-    Unlike a cached result it survives lost executors without being made again.
+    Unlike a cached result it survives lost executors without being made again,
+    so the shuffle files behind it can go.
     """
-    path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(frame.schema).parquet(path)
