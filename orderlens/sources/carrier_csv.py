@@ -23,9 +23,10 @@ SHIPMENT_CSV_COLUMNS = ["shipment_id", "order_id", "carrier", "ship_date", "esti
                         "actual_delivery", "on_time", "delay_days", "shipment_cost"]
 DATE_COLUMNS = ["ship_date", "estimated_delivery", "actual_delivery"]
 
-# Split on commas outside double quotes: the comma must be followed by an even
-# number of quote characters up to the end of the line.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field of a line read from its end, with the comma before it.  A comma separates
+# fields if an even number of quote characters follows it in the line.  Nothing is
+# tried twice, so the time and the stack don't grow with the number of quotes.
+_FIELD_BACKWARDS = ',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _BOOLEAN_TEXT = ["true", "false", "yes", "no"]
@@ -33,7 +34,8 @@ _BOOLEAN_TEXT = ["true", "false", "yes", "no"]
 
 def csv_fields(line: F.Column) -> F.Column:
     """The fields of a CSV line, with surrounding quotes removed and doubled quotes undone."""
-    raw = F.split(line, _FIELD_SPLIT, -1)
+    backwards = F.regexp_extract_all(F.concat(F.lit(","), F.reverse(line)), F.lit(_FIELD_BACKWARDS), 1)
+    raw = F.transform(F.reverse(backwards), F.reverse)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))

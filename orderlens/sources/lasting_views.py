@@ -18,9 +18,14 @@ def _money(total: str) -> str:
 
 
 def _ratio(part: str, whole: str, places: int = 2) -> str:
-    """A rounded quotient of decimals that are narrow enough to leave 15 places for the division."""
-    return (f"CAST(round(CAST({part} AS DECIMAL(20, 4)) / nullif(CAST({whole} AS DECIMAL(20, 2)), 0), {places}) "
-            "AS DOUBLE)")
+    """A quotient rounded half away from zero, exact for totals of up to 28 digits before the point.
+
+    As in ``functions.measures.ratio`` the division is one of whole numbers.
+    """
+    x, y = (f"CAST(CAST({v} AS DECIMAL(38, 4)) * 10000 AS DECIMAL(38, 0))" for v in (part, whole))
+    top, bottom = f"(abs({x}) * {2 * 10 ** places} + abs({y}))", f"nullif(abs({y}) * 2, 0)"
+    return (f"sign({x}) * sign({y}) * CAST(({top} - {top} % {bottom}) / {bottom} AS DOUBLE) "
+            f"/ {10 ** places}")
 
 
 SALES = f"""count(DISTINCT o.order_id) AS orders, {_money('sum(o.revenue)')} AS revenue,

@@ -141,3 +141,15 @@ def test_numbers_out_of_range_are_rejected(spark):
     got, rejected = _run(_lines_table(spark, rows))
     assert set(got) == {("f.csv", 4)}
     assert {r.reason for r in rejected.values()} == {"number out of range"}
+
+
+def test_lines_with_very_many_quotes_and_commas(spark):
+    """A line of 100,000 quoted fields is rejected, and one long quoted carrier name is read."""
+    header = "shipment_id,order_id,carrier"
+    name = "a,b" * 100_000
+    lines = [(1, header), (2, ",".join(['"x"'] * 100_000)), (3, f'S1,O1,"{name}"'), (4, '"' * 99_999), (5, "," * 100_000)]
+    parsed = C.parse_shipment_lines(spark.createDataFrame(
+        [("f", n, line) for n, line in lines], "file_name string, line_number int, line string"))
+    found = {r.line_number: (r.reason, r.carrier) for r in parsed.select("line_number", "reason", "carrier").collect()}
+    assert found[3] == (None, name)
+    assert all(found[n][0] == "field count differs from header" for n in (2, 4, 5))

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import rows_of
 from landed import data_root
 from orderlens import jobs
@@ -35,3 +37,23 @@ def test_views_match_and_outlast_the_session(spark, size):
         got = sorted(map(repr, rows_of([tuple(r) for r in got.collect()])))
         assert got == sorted(map(repr, rows_of([tuple(r) for r in want.collect()]))), name
         assert counts[name] == len(got), name
+
+
+def test_views_match_for_very_large_totals(spark):
+    """Totals above 1e17, from amounts near the greatest that a row can hold."""
+    tables = jobs.tables(spark, os.path.join(data_root(), "odd"))
+    folder = scratch_path(spark, "large-amounts")
+    large = tables.orders.withColumns({
+        c: (F.col(c) * 10 + F.lit(plus).cast("decimal(18,2)")).cast("decimal(18,2)")
+        for c, plus in (("revenue", "8999999999999000.37"), ("cogs", "4111111111111000.11"))})
+    costs = tables.shipments.withColumn("shipment_cost", (F.col("shipment_cost") + F.lit(7 * 10**14)).cast("decimal(18,2)"))
+    for name, rows in (("supplier_roster", tables.suppliers), ("product_catalog", tables.products),
+                       ("customer_accounts", tables.customers), ("order_records", large), ("shipment_records", costs)):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    warehouse.dataset_full_load(spark, folder, "large_amounts", scratch_path(spark, "lasting"))
+    lasting_views.publish_views(spark, "large_amounts")
+    tables = jobs.tables(spark, folder)
+    assert max(r.revenue for r in spark.table("vw_monthly_revenue").collect()) > 1e17
+    for name, build in BUILDS.items():
+        got, want = (sorted(map(repr, rows_of([tuple(r) for r in df.collect()]))) for df in (spark.table(name), build(tables)))
+        assert got == want, name
