@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import scratch_path
@@ -15,6 +17,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: The folders that this process wrote, by the table read from each.
+WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def keep(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a result that several jobs read, under the cluster's shared checkpoint folder.
 
@@ -29,4 +35,14 @@ def keep(frame: DataFrame, purpose: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    kept = spark.read.schema(frame.schema).parquet(path)
+    WRITTEN[kept] = path
+    return kept
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``keep`` returned, once everything made from them is written too."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
