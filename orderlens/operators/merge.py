@@ -1,16 +1,17 @@
 """Keyed merges into a current-state Parquet table.
 
-A current-state table holds one row per key.  It is stored partitioned by the
-month in which each key first landed, so a batch of newly landed rows only
-rewrites the few partitions it touches (new keys land in the current month;
-corrections mostly revisit recent months).  A key's partition is fixed once
-the key is in the table: later versions are routed to the partition that
-already holds it, so a merge never has to delete a row from another partition.
+A current-state table shows one row per key.  It is stored in a few parts, each
+with one row per key.  A batch is merged with the parts that are no larger than
+what it has gathered so far, smallest first, and the result is a new part.  So
+every part is larger than all smaller ones together: there are about as many as
+the table's size can be halved, and a row is written again only when its part
+at least doubles.  Many small batches therefore cost little more than one large
+one.  Reading the table merges the parts that are left.
 
 The merge is idempotent and order-free when the chooser is (the latest
 version wins, or rows sharing a key are identical copies): re-applying a
-batch, or applying batches in any order, yields the same rows.  The touched
-partitions are replaced in one step at the end, so a merge that fails leaves
+batch, or applying batches in any order, yields the same rows.  The merged
+parts are replaced in one step at the end, so a merge that fails leaves
 the table as it was and is repaired by running it again.
 """
 
@@ -22,36 +23,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators.switched_table import read_partitions, replace_partitions
+from orderlens.operators.switched_table import newest_version, read_partitions, replace_partitions
 
 Chooser = Callable[[DataFrame], DataFrame]
-PART = "landing_month"
+PART = "part"
 
 
-def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, arrival: str,
-               choose: Chooser) -> None:
+def merge_into(spark: SparkSession, batch: DataFrame, path: str, choose: Chooser) -> None:
     """Merge ``batch`` into the current-state table at ``path``.
 
-    ``arrival`` is the landing timestamp column; ``choose`` reduces rows that
-    share a key to one row and must keep every column it is given.
+    ``choose`` reduces rows that share a key to one row and must keep every
+    column it is given.
     """
-    batch = batch.persist()
-    first_month = batch.groupBy(key).agg(
-        F.coalesce(F.date_format(F.min(arrival), "yyyy-MM"), F.lit("none")).alias("new_part"))
-    # Where each incoming key already lives (reads two columns of the table).
-    placed = read_partitions(spark, path, batch.schema, PART).select(key, PART) \
-        .join(first_month.select(key), key, "left_semi")
-    route = first_month.join(placed, key, "left") \
-        .select(key, F.coalesce(PART, "new_part").alias(PART)).persist()
-    # At most one row per partition of the table.
-    touched = [row[0] for row in route.select(PART).distinct().collect()]
-    kept = read_partitions(spark, path, batch.schema, PART, only=touched)
-    merged = choose(kept.unionByName(batch.join(route, key)))
-    replace_partitions(merged, path, PART, touched)
-    route.unpersist()
-    batch.unpersist()
-
-
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current-state table without its partition column."""
-    return read_partitions(spark, path, schema, PART).drop(PART)
+    gathered = batch.count()
+    if not gathered:
+        return
+    version, parts = newest_version(spark, path)
+    # One row per part; counting reads no columns.
+    sizes = read_partitions(spark, path, batch.schema, PART).groupBy(PART).count().collect() if parts else []
+    absorbed = []
+    for part, size in sorted(sizes, key=lambda row: row[1]):
+        if size > gathered:
+            break
+        absorbed.append(part)
+        gathered += size
+    if absorbed:
+        batch = read_partitions(spark, path, batch.schema, PART, only=absorbed).drop(PART).unionByName(batch)
+    name = str(version + 1)
+    replace_partitions(choose(batch).withColumn(PART, F.lit(name)), path, PART, [name], absorbed)
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, choose: Chooser) -> DataFrame:
+    """The current-state table: one row per key."""
+    _, parts = newest_version(spark, path)
+    rows = read_partitions(spark, path, schema, PART).drop(PART)
+    return choose(rows) if len(parts) > 1 else rows

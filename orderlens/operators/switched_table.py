@@ -44,16 +44,21 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, part:
             .option("basePath", f"{path}/rows").parquet(*paths).drop("run"))
 
 
-def replace_partitions(rows: DataFrame, path: str, part: str, values: list[str]) -> None:
-    """Replace the partitions ``values`` by ``rows``, which must have rows for each of them."""
+def replace_partitions(rows: DataFrame, path: str, part: str, values: list[str],
+                       dropped: list[str] | None = None) -> None:
+    """Replace the partitions ``values`` by ``rows``, which must have rows for each of them.
+
+    The partitions ``dropped`` leave the table in the same step.
+    """
     run = uuid.uuid4().hex
     if values:
         rows.write.partitionBy(part).parquet(f"{path}/rows/run={run}")
-    switch(rows.sparkSession, path, dict.fromkeys(values, run))
+    switch(rows.sparkSession, path, dict.fromkeys(values, run), dropped or [])
 
 
-def switch(spark: SparkSession, path: str, changed: dict[str, str]) -> None:
-    """Publish a version in which the changed partitions lie in new folders."""
+def switch(spark: SparkSession, path: str, changed: dict[str, str], dropped: list[str]) -> None:
+    """Publish a version without the dropped partitions, in which the changed ones lie in new folders."""
     version, folders = newest_version(spark, path)
-    (spark.createDataFrame([(version + 1, {**folders, **changed})], VERSIONS)
+    kept = {value: run for value, run in folders.items() if value not in dropped}
+    (spark.createDataFrame([(version + 1, {**kept, **changed})], VERSIONS)
      .coalesce(1).write.mode("append").parquet(f"{path}/versions"))

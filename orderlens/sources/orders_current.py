@@ -20,12 +20,11 @@ ORDER_COLUMNS = ORDER_RECORDS.names
 
 def upsert_orders(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge landed order rows into the current-orders table at ``path``."""
-    merge_into(spark, batch.select(*ORDER_COLUMNS), path, "order_id", "loaded_at",
-               lambda df: latest_version(df, "order_id", "loaded_at"))
+    merge_into(spark, batch.select(*ORDER_COLUMNS), path, latest_version)
 
 
 def current_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_current(spark, path, ORDER_RECORDS)
+    return read_current(spark, path, ORDER_RECORDS, latest_version)
 
 
 def order_upsert_merge(t: Tables, path: str | None = None) -> DataFrame:

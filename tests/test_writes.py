@@ -134,3 +134,17 @@ def test_merge_that_dies_before_its_last_step_loses_nothing(spark, odd_tables, m
     assert _rows(orders_current.current_orders(spark, path)) == before
     orders_current.upsert_orders(spark, odd_tables.orders, path)
     assert _rows(orders_current.current_orders(spark, path)) == _rows(latest_version(odd_tables.orders))
+
+
+def test_small_batches_do_not_rewrite_the_whole_table(spark, odd_tables):
+    """Eight batches of about one size: each row is written a few times, not once a batch."""
+    from orderlens.operators import switched_table
+    path = scratch_path(spark, "merge-small-batches")
+    orders = odd_tables.orders
+    for k in range(8):
+        orders_current.upsert_orders(spark, orders.filter(F.pmod(F.crc32("order_id"), F.lit(8)) == k), path)
+    want = latest_version(orders)
+    assert _rows(orders_current.current_orders(spark, path)) == _rows(want)
+    written = spark.read.parquet(f"{path}/rows").count()
+    assert written < 4 * want.count()
+    assert len(switched_table.newest_version(spark, path)[1]) <= 4
