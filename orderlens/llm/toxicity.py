@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +34,34 @@ LEAST_CONTEXT = 5
 DISCOUNT = 0.75
 MAX_LABELLED = 20_000
 THRESHOLD = 0.7
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
+#: Texts whose words are made ready together.
+TEXTS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``automaton.weights`` holds log-likelihood ratios; without one, every text scores ``prior``."""
+    """The automaton's ``weights`` hold log-likelihood ratios; without one, every text scores ``prior``.
 
-    automaton: Automaton | None
+    It is broadcast, so that a worker keeps one copy for all its tasks.
+    """
+
+    automaton: Broadcast[Automaton] | None
     centre: np.ndarray
     slope: np.ndarray
     prior: float
 
 
-def evidence(texts: list[bytes], automaton: Automaton) -> np.ndarray:
+def evidence(texts: pd.Series, automaton: Automaton) -> np.ndarray:
     """Mean word ratio, sum of strong word ratios, log length and strongest word of each text."""
+    found = np.zeros((len(texts), 4))
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        part = slice(first, first + TEXTS_AT_ONCE)
+        found[part] = portion_evidence([normalise(t) for t in texts.iloc[part]], automaton)
+    return found
+
+
+def portion_evidence(texts: list[bytes], automaton: Automaton) -> np.ndarray:
     found = np.zeros((len(texts), 4))
     for part in chunks(texts, CHUNK_BYTES):
         block = texts[part]
@@ -138,12 +152,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
              .toPandas().sort_values("gram"))
     if not len(grams):
         return constant
-    automaton = class_models(grams["gram"].to_numpy().astype(np.uint64),
-                             grams[["ordinary", "toxic"]].to_numpy())
+    automaton = documents.sparkSession.sparkContext.broadcast(class_models(
+        grams["gram"].to_numpy().astype(np.uint64), grams[["ordinary", "toxic"]].to_numpy()))
 
     @F.pandas_udf("array<double>")
     def measured(text: pd.Series) -> pd.Series:
-        return pd.Series(list(evidence([normalise(t) for t in text], automaton)))
+        return pd.Series(list(evidence(text, automaton.value)))
 
     held = rows.where("held").select("toxic", measured("text").alias("features")).toPandas()
     if not len(held):
@@ -156,11 +170,12 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """A column with each text's chance of being toxic, 0 to 1; null is read as an empty text."""
     if model.automaton is None:
         return F.lit(model.prior)
+    automaton, centre, slope = model.automaton, model.centre, model.slope
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        features = evidence([normalise(t) for t in texts], model.automaton) - model.centre
-        height = features @ model.slope[:-1] + model.slope[-1]
+        features = evidence(texts, automaton.value) - centre
+        height = features @ slope[:-1] + slope[-1]
         return pd.Series(1 / (1 + np.exp(-np.clip(height, -30, 30))))
 
     return score(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import os
 import random
 import re
@@ -165,6 +166,7 @@ def test_toxicity_of_texts_not_learned_from(spark):
     documents = frame(spark, rows + [(5000, None, "", "", 0, 0, "", ""), (5001, "", "", "", 0, 0, "", "")])
     labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
     model = toxicity.fit_toxicity(documents, labelled.where("doc_id < 600"))
+    assert len(pickle.dumps(model)) < 5_000  # the tables are broadcast, not part of every task's function
     scores = {r.doc_id: r.s for r in documents.select(
         "doc_id", toxicity.toxicity_score(model, F.col("text")).alias("s")).collect()}
     right = [(scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(600, 900)]
