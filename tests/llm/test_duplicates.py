@@ -102,6 +102,23 @@ def test_a_large_group_of_similar_lines_is_settled_by_its_first(spark, monkeypat
     assert sum(compared) <= 3000
 
 
+def test_groups_of_lines_lose_no_link(spark):
+    """The last line of three matches both others, which don't match; in a corpus, groups are those of all pairs."""
+    words = [f"w{i}" for i in range(40)]
+    texts = [words[:30], words[:26] + words[30:35], words[:29] + words[30:33]]
+    chain = frame(spark, [(i, " ".join(t), "", "", 0, 0, "", "") for i, t in enumerate(texts)])
+    assert {tuple(r) for r in line_dedup.line_groups(chain).collect()} == {
+        (0, 0, 0, 0, None, None), (1, 0, 0, 0, None, None), (2, 0, 0, 0, 0, 0)}
+    rows = corpus(6)
+    sets = {(r[0], n): shingles(line, 1, short=False)
+            for r in rows for n, line in enumerate((r[1] or "").split("\n"))}
+    group, earlier = components(sets), earlier_matches(sets)
+    linked = {key for key in sets if key in earlier or any(key in found for found in earlier.values())}
+    found = line_dedup.line_groups(frame(spark, rows)).collect()
+    assert {(r.doc_id, r.line): (r.group_doc_id, r.group_line) for r in found} == {key: group[key] for key in linked}
+    assert {(r.doc_id, r.line) for r in found if r.first_doc_id is not None} == earlier.keys()
+
+
 def test_short_lines_and_lines_with_one_changed_word(spark):
     long = "this page was last changed on {} by the same old office staff"
     texts = [f"All rights reserved.\n{long.format('monday')}", f"{long.format('friday')}\nall rights reserved.\n\n"]
@@ -112,6 +129,7 @@ def test_short_lines_and_lines_with_one_changed_word(spark):
 def test_empty_tables(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
     assert line_dedup.repeated_lines(frame(spark, [])).count() == 0
+    assert line_dedup.line_groups(frame(spark, [])).count() == 0
 
 
 def test_a_large_group_of_near_copies(spark, monkeypatch):
