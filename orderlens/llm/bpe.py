@@ -12,6 +12,7 @@ as all of them share it, at most a longest token's length later.
 from __future__ import annotations
 
 import base64
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -147,30 +148,46 @@ class Transducer:
         return ids + self.states[number][2][-1][1]
 
     def follow(self, number: int, rest: bytes) -> tuple[int, ...]:
-        """The tokens still to come from a state, found without making further states."""
-        last, pending, paths = self.states[number]
-        data, lookup = pending + rest, self.known.get
-        live = [place for place, _ in paths]
-        reached = {place: path[-1] if path else last for place, path in paths}
-        came_from: dict[int, int] = {}
-        for end in range(len(pending) + 1, len(data) + 1):
-            still = []
-            for place in live:
+        """The tokens still to come from a state, found without making further states.
+
+        Takes the longest token that may follow, and goes back where none may.  A
+        place is reached by one token only, so none is tried again after that.
+        """
+        last, pending, _ = self.states[number]
+        data, lookup, follows = pending + rest, self.known.get, self.follows.get
+        place, size = 0, len(data)
+        tokens: list[int] = []
+        choices: list[tuple[int, list[tuple[int, int]]]] = []
+        dead = set()
+        while place < size:
+            fitting = []
+            for end in range(place + 1, size + 1):
                 token = lookup(data[place:end])
                 if token is None:
+                    break
+                if token >= 0:
+                    fitting.append((token, end))
+            while True:
+                before = tokens[-1] if tokens else last
+                while fitting:
+                    token, end = fitting.pop()
+                    if end in dead:
+                        continue
+                    fits = before is None or follows((before, token))
+                    if fits is None:
+                        fits = self.may_follow(before, token)
+                    if fits:
+                        break
+                else:
+                    dead.add(place)
+                    tokens.pop()
+                    place, fitting = choices.pop()
                     continue
-                still.append(place)
-                if token >= 0 and end not in reached:
-                    before = reached[place]
-                    if before is None or self.may_follow(before, token):
-                        reached[end], came_from[end] = token, place
-            still.append(end)
-            live = still
-        tokens, place = [], len(data)
-        while place in came_from:
-            tokens.append(reached[place])
-            place = came_from[place]
-        return dict(paths)[place] + tuple(reversed(tokens))
+                break
+            choices.append((place, fitting))
+            tokens.append(token)
+            place = end
+        return tuple(tokens)
 
     def encode(self, text: str, split: regex.Pattern) -> list[int]:
         pieces, ids = self.pieces, []
@@ -222,8 +239,13 @@ def encode(spark: SparkSession, ranks: dict[bytes, int], text: Column,
         transducer, split = kept["transducer"], regex.compile(pattern)
         for texts in batches:
             for i in range(0, len(texts), TEXTS_AT_ONCE):
-                yield pd.Series([np.array(transducer.encode(t or "", split), np.int32)
-                                 for t in texts[i:i + TEXTS_AT_ONCE]])
+                # Encoding makes no reference cycles, and looking for them means walking all states and pieces.
+                gc.disable()
+                try:
+                    encoded = [np.array(transducer.encode(t or "", split), np.int32) for t in texts[i:i + TEXTS_AT_ONCE]]
+                finally:
+                    gc.enable()
+                yield pd.Series(encoded)
 
     return ids(text)
 

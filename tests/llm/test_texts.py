@@ -29,6 +29,22 @@ def test_tokens_match_tiktoken_and_decode(spark):
         assert row.back == (row.text or "")
 
 
+def test_pieces_beyond_the_kept_states_take_few_tries(monkeypatch):
+    """Made-up words give tiktoken's tokens, with about as many pairs of tokens judged as there are tokens."""
+    monkeypatch.setattr(bpe, "MAX_TRANSITIONS", 0)
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(4)
+    words = ["".join(rng.choices(["th", "e", "ing", "tion", "a", "ß", "ou", "中", "r"], k=rng.randint(3, 30))) for _ in range(2000)]
+    transducer = bpe.Transducer(ranks)
+    judged = []
+    may_follow = transducer.may_follow
+    monkeypatch.setattr(transducer, "may_follow", lambda *pair: judged.append(pair) or may_follow(*pair))
+    tokens = [transducer.encode_piece(word) for word in words]
+    assert [list(found) for found in tokens] == [plain.encode_ordinary(word) for word in words]
+    assert len(judged) < sum(map(len, tokens))
+
+
 def test_decoding_a_stream_holds_unfinished_characters_back():
     text = "aé中🙂x" * 9
     data = text.encode()
