@@ -30,6 +30,8 @@ ORDER = 6
 FREQUENT = 2e-6
 DISCOUNT = 0.75
 CHUNK_BYTES = 1 << 23
+#: Scoring needs many times a chunk's size in memory.
+SCORED_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 23
 WORD, GRAM = 0, 1
 END_TOKEN = 0
@@ -106,7 +108,7 @@ def context_ids(history: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
 def contexts_of(block: pa.Table) -> pa.Table:
     """The distinct contexts of a block's texts: (block, context)."""
     texts = [normalise(t) for t in block.column("text").to_pylist()]
-    history = pd.unique(np.concatenate([pd.unique(steps_of(texts[part]) >> 8) for part in chunks(texts, CHUNK_BYTES)]))
+    history = pd.unique(np.concatenate([pd.unique(steps_of(texts[part]) >> 8) for part in chunks(texts, SCORED_BYTES)]))
     found = []
     for length in range(ORDER):
         ids, reached = context_ids(history, length)
@@ -115,16 +117,18 @@ def contexts_of(block: pa.Table) -> pa.Table:
     return pa.table({"block": np.full(len(context), block.column("block")[0].as_py(), np.int64), "context": context})
 
 
-def step_weights(steps: np.ndarray, states: pa.Table) -> np.ndarray:
-    """The log10 probability of each step's last byte after the others.
+@dataclass(frozen=True)
+class Arcs:
+    """A block's states, sorted by context, and their arcs, sorted by name: the context and the next byte."""
 
-    Each arc keeps its count less ``DISCOUNT``; what is left of a context's
-    count goes to the failure arc, which leads to the context without its first
-    byte.  So the next byte's probabilities sum to one in every state.
-    """
-    chance = np.full(len(steps), 1 / SYMBOLS)
-    if not states.num_rows:
-        return np.log10(chance)
+    contexts: np.ndarray
+    types: np.ndarray
+    size: np.ndarray
+    names: np.ndarray
+    counts: np.ndarray
+
+
+def sorted_arcs(states: pa.Table) -> Arcs:
     states = states.combine_chunks().sort_by("context")
     contexts = states.column("context").to_numpy()
     arcs = states.column("arcs").combine_chunks()
@@ -133,15 +137,33 @@ def step_weights(steps: np.ndarray, states: pa.Table) -> np.ndarray:
     size = np.add.reduceat(counts, np.cumsum(types) - types)
     names = np.repeat(contexts, types) * SYMBOLS + symbols
     order = np.argsort(names)
-    names, counts = names[order], counts[order]
-    for length in range(ORDER):
+    return Arcs(contexts, types, size, names[order], counts[order])
+
+
+def step_weights(steps: np.ndarray, arcs: Arcs | None) -> np.ndarray:
+    """The log10 probability of each step's last byte after the others.
+
+    Each arc keeps its count less ``DISCOUNT``; what is left of a context's
+    count goes to the failure arc, which leads to the context without its first
+    byte.  So the next byte's probabilities sum to one in every state.  Steps
+    that end alike share their shorter contexts, which are looked up once.
+    """
+    if arcs is None:
+        return np.log10(np.full(len(steps), 1 / SYMBOLS))
+    endings = []
+    for length in reversed(range(ORDER)):
+        steps, longer = np.unique(steps & ((1 << (8 * (length + 1))) - 1), return_inverse=True)
+        endings.append((length, steps, longer))
+    chance = np.full(len(steps), 1 / SYMBOLS)
+    for length, steps, longer in reversed(endings):
         ids, reached = context_ids(steps >> 8, length)
-        row = np.minimum(np.searchsorted(contexts, ids), len(contexts) - 1)
-        known = np.flatnonzero(reached & (contexts[row] == ids))
-        row, arc = row[known], ids[known] * SYMBOLS + steps[known] % SYMBOLS
-        at = np.minimum(np.searchsorted(names, arc), len(names) - 1)
-        kept = np.where(names[at] == arc, counts[at] - DISCOUNT, 0)
-        chance[known] = (kept + DISCOUNT * types[row] * chance[known]) / size[row]
+        row = np.minimum(np.searchsorted(arcs.contexts, ids), len(arcs.contexts) - 1)
+        known = np.flatnonzero(reached & (arcs.contexts[row] == ids))
+        row, name = row[known], ids[known] * SYMBOLS + steps[known] % SYMBOLS
+        at = np.minimum(np.searchsorted(arcs.names, name), len(arcs.names) - 1)
+        kept = np.where(arcs.names[at] == name, arcs.counts[at] - DISCOUNT, 0)
+        chance[known] = (kept + DISCOUNT * arcs.types[row] * chance[known]) / arcs.size[row]
+        chance = chance[longer]
     return np.log10(chance)
 
 
@@ -151,12 +173,13 @@ def score_block(frequent: tuple[np.ndarray, np.ndarray]):
 
     def score(documents: pa.Table, states: pa.Table) -> pa.Table:
         texts = [normalise(t) for t in documents.column("text").to_pylist()]
+        arcs = sorted_arcs(states) if states.num_rows else None
         parts = []
-        for part in chunks(texts, CHUNK_BYTES):
+        for part in chunks(texts, SCORED_BYTES):
             block = texts[part]
             lengths = np.array([len(t) + 1 for t in block])
             at, steps = pd.factorize(steps_of(block))
-            scores = np.add.reduceat(step_weights(steps, states)[at], np.cumsum(lengths) - lengths)
+            scores = np.add.reduceat(step_weights(steps, arcs)[at], np.cumsum(lengths) - lengths)
             words, count = words_of(block)
             words = np.append(words.astype(np.int64), np.full(len(count), END_TOKEN))
             owner = np.append(np.repeat(np.arange(len(count)), count), np.arange(len(count)))

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -147,6 +148,21 @@ def test_language_model_knows_its_language(spark):
         assert row.base_score == pytest.approx(base)
 
 
+def test_contexts_that_texts_share_are_looked_up_once(monkeypatch):
+    """Steps that differ only in their oldest byte have all shorter contexts in common."""
+    looked_up = []
+    context_ids = language_model.context_ids
+    monkeypatch.setattr(language_model, "context_ids",
+                        lambda history, length: looked_up.append(len(history)) or context_ids(history, length))
+    steps = (np.arange(97, 123) << 40) + int.from_bytes(b"bcdef")
+    states = pa.table({"context": [0, ord("e") + (1 << language_model.LENGTH_BIT)],
+                       "arcs": [[4 * 256 + ord("f"), 4 * 256 + ord("e")], [2 * 256 + ord("f")]]})
+    weights = language_model.step_weights(steps, language_model.sorted_arcs(states))
+    shortest = (4 - 0.75 + 0.75 * 2 / 256) / 8
+    assert np.allclose(10 ** weights, (2 - 0.75 + 0.75 * shortest) / 2)
+    assert looked_up == [1, 1, 1, 1, 1, 26]
+
+
 def test_language_model_keeps_rare_contexts(spark):
     """A phrase seen three times in a million bytes counts, as in an automaton of all contexts."""
     rng = random.Random(11)
